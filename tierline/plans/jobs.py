@@ -11,8 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.operators import files
 from tierline.operators.quality import violation_counts
-from tierline.plans import gold, silver
+from tierline.plans import audits, gold, marts, silver
 from tierline.plans.inputs import load
 
 
@@ -60,3 +61,125 @@ def expectation_report(spark: SparkSession, source_dir: str, as_of: dt.date = si
         .unionByName(violation_counts(products, silver.product_rules(), "products"))
         .unionByName(violation_counts(candidates, silver.order_rules(), "orders"))
     )
+
+
+# ---------------------------------------------------------------- further marts
+
+def daily_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.daily_sales_growth(gold.daily_sales(_silver_orders(spark, source_dir)))
+
+
+def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.category_daily_sales(_silver_orders(spark, source_dir))
+
+
+def _product_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.product_performance_measures(_silver_orders(spark, source_dir), _silver_products(spark, source_dir))
+
+
+def category_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.category_sales_share(_product_measures(spark, source_dir))
+
+
+def customer_status_counts(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    return marts.customer_status_counts(gold_customer_summary(spark, source_dir, as_of))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return marts.top_products_per_category(_product_measures(spark, source_dir), k)
+
+
+def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.monthly_revenue(_silver_orders(spark, source_dir))
+
+
+def price_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.price_band_sales(_silver_orders(spark, source_dir), _silver_products(spark, source_dir))
+
+
+def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.approx_daily_unique_customers(_silver_orders(spark, source_dir))
+
+
+def approx_product_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.approx_product_buyers(_silver_orders(spark, source_dir))
+
+
+# ---------------------------------------------------------------- feed audits
+
+def orders_latest_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.latest_orders(load(spark, source_dir, "bronze_orders"))
+
+
+def customers_latest_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.latest_customers(load(spark, source_dir, "bronze_customers"))
+
+
+def order_duplicate_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.order_duplicate_audit(load(spark, source_dir, "bronze_orders"))
+
+
+def orphan_order_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orphan_order_references(
+        load(spark, source_dir, "bronze_orders"),
+        load(spark, source_dir, "bronze_customers"),
+        load(spark, source_dir, "bronze_products"),
+    )
+
+
+def late_order_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.late_order_arrivals(load(spark, source_dir, "bronze_orders"))
+
+
+def customer_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.customer_change_history(load(spark, source_dir, "bronze_customers"))
+
+
+def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.orders_quarantine(load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir))
+
+
+def customer_quality_flags(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    return audits.customer_quality_flags(load(spark, source_dir, "bronze_customers"), as_of)
+
+
+def order_quality_by_arrival_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.order_quality_by_arrival_day(
+        load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir)
+    )
+
+
+def gold_customer_summary_latest(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    """Customer summary over each customer's latest extracted record only."""
+    latest = audits.latest_customers(load(spark, source_dir, "bronze_customers"))
+    return gold.gold_customer_summary(
+        silver.silver_customers_clean(latest, as_of), _silver_orders(spark, source_dir), as_of
+    )
+
+
+# ---------------------------------------------------------------- file audits
+
+def _files(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, source_dir, "storage_objects"), load(spark, source_dir, "live_files")
+
+
+def table_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    return files.table_detail(*_files(spark, source_dir))
+
+
+def orphan_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return files.orphan_files(*_files(spark, source_dir))
+
+
+def missing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return files.missing_files(*_files(spark, source_dir))
+
+
+def vacuum_candidates(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = dt.datetime(2026, 1, 1), retention_hours: int = 168
+) -> DataFrame:
+    return files.vacuum_candidates(*_files(spark, source_dir), as_of, retention_hours)
+
+
+def compaction_plan(spark: SparkSession, source_dir: str, target_bytes: int = 134_217_728) -> DataFrame:
+    return files.compaction_plan(*_files(spark, source_dir), target_bytes)
