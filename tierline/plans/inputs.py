@@ -25,3 +25,8 @@ def table_path(source_dir: str, name: str) -> str:
 def load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``source_dir`` conformed to its declared schema."""
     return read_declared(spark, table_path(source_dir, name), _DECLARED[name])
+
+
+def raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Read raw table ``name`` as delivered, without conforming it."""
+    return spark.read.parquet(table_path(source_dir, name))

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.operators import files
 from tierline.operators.quality import violation_counts
-from tierline.plans import audits, gold, marts, silver
-from tierline.plans.inputs import load
+from tierline.operators import changes as ops
+from tierline.plans import audits, employees, gold, marts, silver
+from tierline.plans.inputs import load, raw_table
+from tierline.session import work_path
 
 
 def _silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -183,3 +185,117 @@ def vacuum_candidates(
 
 def compaction_plan(spark: SparkSession, source_dir: str, target_bytes: int = 134_217_728) -> DataFrame:
     return files.compaction_plan(*_files(spark, source_dir), target_bytes)
+
+
+# ---------------------------------------------------------------- the employee table
+
+def _employee_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return load(spark, source_dir, "employee_changes")
+
+
+def _employee_table(spark: SparkSession, source_dir: str, name: str) -> employees.ChangeTable:
+    return employees.import_changes(spark, _employee_changes(spark, source_dir), name)
+
+
+def employee_rows_per_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employees.rows_per_version(_employee_changes(spark, source_dir))
+
+
+def employee_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employees.history(_employee_changes(spark, source_dir))
+
+
+def employee_snapshot_at_version(spark: SparkSession, source_dir: str, version: int = 29) -> DataFrame:
+    return employees.snapshot_at_version(_employee_changes(spark, source_dir), version)
+
+
+def employee_snapshot_at_time(
+    spark: SparkSession, source_dir: str, timestamp: dt.datetime = dt.datetime(2025, 4, 1)
+) -> DataFrame:
+    return employees.snapshot_at_time(_employee_changes(spark, source_dir), timestamp)
+
+
+def employee_version_diff(spark: SparkSession, source_dir: str, old: int = 43, new: int = 44) -> DataFrame:
+    return employees.salary_diff(_employee_changes(spark, source_dir), old, new)
+
+
+def employee_change_feed(spark: SparkSession, source_dir: str, start: int = 20, end: int = 32) -> DataFrame:
+    return employees.change_feed(_employee_changes(spark, source_dir), start, end)
+
+
+def employee_dept_payroll_as_of(spark: SparkSession, source_dir: str, version: int = 29) -> DataFrame:
+    return employees.dept_payroll_as_of(_employee_changes(spark, source_dir), version)
+
+
+def employee_restore_changes(spark: SparkSession, source_dir: str, target: int = 29) -> DataFrame:
+    """Restore the stored employee table to ``target``; the compensating rows committed."""
+    return employees.restore(_employee_table(spark, source_dir, "employees-restore"), target)
+
+
+def employee_salary_raise(
+    spark: SparkSession, source_dir: str, dept: str = "Engineering", factor: float = 1.10
+) -> DataFrame:
+    return employees.raise_salaries(_employee_table(spark, source_dir, "employees-raise"), dept, factor)
+
+
+def employee_delete_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employees.delete_all(_employee_table(spark, source_dir, "employees-delete"))
+
+
+def employee_expire_history(
+    spark: SparkSession, source_dir: str, retention: dt.timedelta = dt.timedelta(days=30)
+) -> DataFrame:
+    table = _employee_table(spark, source_dir, "employees-expire")
+    return employees.expire(table, retention, work_path(spark, "employees-expired"))
+
+
+def employee_clone(spark: SparkSession, source_dir: str, version: int = 40, location: str | None = None) -> DataFrame:
+    """Clone the table at ``version`` into its own storage; the clone read back."""
+    table = _employee_table(spark, source_dir, "employees-source")
+    copy = employees.clone(table, version, location or work_path(spark, "employees-clone"))
+    return copy.snapshot()
+
+
+def _batches(spark: SparkSession, source_dir: str) -> tuple[DataFrame, bool]:
+    """Arriving batches under the declared schema, and whether the delivered schema matched it."""
+    schema_ok = employees.source_schema_ok(raw_table(spark, source_dir, "employee_batches"))
+    return (load(spark, source_dir, "employee_batches") if schema_ok else raw_table(spark, source_dir, "employee_batches")), schema_ok
+
+
+def employees_guarded_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    changes = _employee_changes(spark, source_dir)
+    start = employees.ChangeTable.from_snapshot(
+        spark,
+        ops.snapshot(changes, employees.KEYS),
+        work_path(spark, "employees-append"),
+        keys=(),
+        version=ops.version_range(changes)[1],
+    )
+    return employees.guarded_append(start, *_batches(spark, source_dir))
+
+
+def employee_batch_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employees.batch_verdicts(*_batches(spark, source_dir)).drop("repeated_id")
+
+
+def employees_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = _employee_table(spark, source_dir, "employees-merge")
+    return employees.upsert_merge(table, *_batches(spark, source_dir))
+
+
+def add_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    table = _employee_table(spark, source_dir, "employees-constrained")
+    table.register(employees.table_name())
+    return employees.add_constraint_report(table, *employees.SALARY_POSITIVE)
+
+
+def reregister_external_table(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Store at ``location``, drop the name, register it again; the table read back."""
+    changes = _employee_changes(spark, source_dir).select(*employees.COLUMNS, *ops.META)
+    name = employees.table_name()
+    table = employees.ChangeTable.create(
+        spark, changes, location or work_path(spark, "employees-external"), employees.KEYS, name=name
+    )
+    constraints = dict([employees.SALARY_POSITIVE])
+    again = employees.reregister(table, name, constraints)
+    return employees.ChangeTable.open(spark, name, employees.KEYS).snapshot()
