@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierline.operators import files
 from tierline.operators.quality import violation_counts
 from tierline.operators import changes as ops
-from tierline.plans import audits, employees, gold, marts, silver
+from tierline.functions import lit_utc_timestamp
+from tierline.plans import audits, employees, gold, marts, refresh, silver
 from tierline.plans.inputs import load, raw_table
 from tierline.session import work_path
 
@@ -299,3 +301,75 @@ def reregister_external_table(spark: SparkSession, source_dir: str, location: st
     constraints = dict([employees.SALARY_POSITIVE])
     again = employees.reregister(table, name, constraints)
     return employees.ChangeTable.open(spark, name, employees.KEYS).snapshot()
+
+
+# ---------------------------------------------------------------- stored tables
+
+def _warehouse(spark: SparkSession) -> refresh.Warehouse:
+    return refresh.Warehouse(spark)
+
+
+def ingest_bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.ingest(_warehouse(spark), raw_table(spark, source_dir, "bronze_customers"), "bronze_customers")
+
+
+def ingest_bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.ingest(_warehouse(spark), raw_table(spark, source_dir, "bronze_products"), "bronze_products")
+
+
+def ingest_bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the order feed; the table is laid out in order_id ranges, one per file."""
+    return refresh.ingest(_warehouse(spark), raw_table(spark, source_dir, "bronze_orders"), "bronze_orders")
+
+
+def _raw_retail(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {t: raw_table(spark, source_dir, t) for t in ("bronze_customers", "bronze_products", "bronze_orders")}
+
+
+def full_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    """Write all nine tables in order; rows written per table.  Rule counts are stored too."""
+    wh = _warehouse(spark)
+    counts, rules = refresh.full_refresh(wh, _raw_retail(spark, source_dir), as_of)
+    wh.publish(rules, "refresh_rule_counts")
+    return counts
+
+
+def _stored_silver_orders(spark: SparkSession, source_dir: str) -> refresh.Warehouse:
+    wh = _warehouse(spark)
+    wh.publish(_silver_orders(spark, source_dir), "silver_orders_clean")
+    return wh
+
+
+def compact_silver_orders(spark: SparkSession, source_dir: str, target_bytes: int = 134_217_728) -> DataFrame:
+    return refresh.compact(_stored_silver_orders(spark, source_dir), "silver_orders_clean", target_bytes)
+
+
+def zorder_orders_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the stored silver orders clustered on customer_id and product_id together."""
+    return refresh.zorder(_stored_silver_orders(spark, source_dir), "silver_orders_clean", ["customer_id", "product_id"])
+
+
+def gold_daily_sales_incremental(
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = dt.datetime(2025, 12, 1)
+) -> DataFrame:
+    """Build the daily mart from arrivals before ``cutoff``, then refresh it with the rest."""
+    wh = _warehouse(spark)
+    bronze = load(spark, source_dir, "bronze_orders")
+    products = _silver_products(spark, source_dir)
+    arrived_late = F.col("created_at") >= lit_utc_timestamp(cutoff)
+    first = silver.silver_orders_clean(bronze.where(~arrived_late), products)
+    wh.publish(gold.daily_sales(first), "gold_daily_sales_incremental")
+    refreshed = refresh.refresh_daily_sales(
+        wh,
+        "gold_daily_sales_incremental",
+        silver.silver_orders_clean(bronze, products),
+        silver.silver_orders_clean(bronze.where(arrived_late), products),
+    )
+    return refreshed.orderBy("order_date")
+
+
+def silver_orders_upsert(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Merge the order feed into a keyed silver table in daily arrival batches; the current table."""
+    table = employees.ChangeTable(spark, location or work_path(spark, "silver-orders-current"), ["order_id"])
+    refresh.upsert_daily_batches(table, load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir))
+    return table.snapshot().select(*silver.ORDER_COLUMNS)
