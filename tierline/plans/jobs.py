@@ -17,7 +17,11 @@ from tierline.operators.quality import violation_counts
 from tierline.operators import changes as ops
 from tierline.functions import lit_utc_timestamp
 from tierline.plans import audits, employees, gold, marts, refresh, silver
-from tierline.plans.inputs import load, raw_table
+from tierline.plans.inputs import load, raw_table, table_path
+from tierline.sources import schemas
+from tierline.streaming import pipelines
+from tierline.streaming.pipelines import StreamPaths
+from tierline.streaming.sources import parquet_stream
 from tierline.session import work_path
 
 
@@ -373,3 +377,50 @@ def silver_orders_upsert(spark: SparkSession, source_dir: str, location: str | N
     table = employees.ChangeTable(spark, location or work_path(spark, "silver-orders-current"), ["order_id"])
     refresh.upsert_daily_batches(table, load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir))
     return table.snapshot().select(*silver.ORDER_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams
+
+def _order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return parquet_stream(spark, table_path(source_dir, "bronze_orders"), schemas.BRONZE_ORDERS, max_files_per_trigger)
+
+
+def orders_stream_to_silver(
+    spark: SparkSession, source_dir: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, "orders-to-silver")
+    stream = _order_stream(spark, source_dir, max_files_per_trigger)
+    return pipelines.orders_to_silver(stream, _silver_products(spark, source_dir), paths)
+
+
+def daily_sales_stream(
+    spark: SparkSession, source_dir: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, "daily-sales-stream")
+    stream = _order_stream(spark, source_dir, max_files_per_trigger)
+    return pipelines.daily_sales(stream, _silver_products(spark, source_dir), paths)
+
+
+def customer_revenue_stream(
+    spark: SparkSession, source_dir: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, "customer-revenue-stream")
+    stream = _order_stream(spark, source_dir, max_files_per_trigger)
+    return pipelines.customer_revenue(stream, _silver_products(spark, source_dir), paths)
+
+
+def orders_stream_dedup(
+    spark: SparkSession, source_dir: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, "orders-dedup-stream")
+    return pipelines.latest_orders(_order_stream(spark, source_dir, max_files_per_trigger), paths)
+
+
+def employee_snapshot_stream(
+    spark: SparkSession, source_dir: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, "employee-snapshot-stream")
+    stream = parquet_stream(
+        spark, table_path(source_dir, "employee_changes"), schemas.EMPLOYEE_CHANGES, max_files_per_trigger
+    )
+    return pipelines.employee_snapshot(stream, paths)
