@@ -193,7 +193,7 @@ def guarded_append(table: ChangeTable, batches: DataFrame, schema_ok: bool = Tru
         F.lit("WRITE").alias(ops.OPERATION),
         F.lit(ops.INSERT).alias(ops.CHANGE_TYPE),
     )
-    table.append_versions(rows)
+    table.append_versions(rows, first)
     return table.snapshot()
 
 
@@ -219,7 +219,7 @@ def upsert_merge(table: ChangeTable, batches: DataFrame, schema_ok: bool = True)
         F.lit("MERGE").alias(ops.OPERATION),
         change_type.alias(ops.CHANGE_TYPE),
     )
-    table.append_versions(staged)
+    table.append_versions(staged, first)
     return table.snapshot()
 
 

@@ -269,10 +269,7 @@ def upsert_daily_batches(
         F.col("created_at") >= F.lit(dt.datetime(1970, 1, 1) + dt.timedelta(days=last_done + 1))
     )
     latest = _latest_per_order_and_day(arrivals)
-    survivors = silver.silver_orders_clean(latest.drop("_batch"), clean_products).join(
-        latest.select("order_id", "created_at", "_batch").dropDuplicates(["order_id", "created_at"]),
-        ["order_id", "created_at"],
-    )
+    survivors = silver.silver_orders_clean(latest, clean_products, carry=["_batch"])
     events = latest.select("order_id", "_batch").join(
         survivors.withColumn("_survives", F.lit(True)), ["order_id", "_batch"], "left"
     )
@@ -312,5 +309,8 @@ def upsert_daily_batches(
         F.lit("MERGE").alias(ops.OPERATION),
         ops.CHANGE_TYPE,
     )
-    table.append_versions(rows)
+    first = arrivals.agg(F.min(F.datediff(F.to_date("created_at"), F.lit(dt.date(1970, 1, 1))))).first()[0]
+    if first is None:
+        return table
+    table.append_versions(rows, int(first))
     return table

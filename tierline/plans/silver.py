@@ -8,6 +8,7 @@ rules that guard it.  Rules are evaluated against the step's output columns
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ def order_rules() -> list[Rule]:
     ]
 
 
-def price_orders(bronze_orders: DataFrame, clean_products: DataFrame) -> DataFrame:
+def price_orders(bronze_orders: DataFrame, clean_products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Order rows paired with their cleansed product, with the silver columns derived.
 
     Rows whose product is unknown, NULL or was dropped from the catalog vanish
@@ -154,12 +155,13 @@ def price_orders(bronze_orders: DataFrame, clean_products: DataFrame) -> DataFra
         "status",
         F.when(F.col("status") == "completed", 1).otherwise(0).alias("is_completed"),
         "created_at",
+        *carry,
     )
 
 
-def silver_orders_clean(bronze_orders: DataFrame, clean_products: DataFrame) -> DataFrame:
-    """Priced orders passing valid_quantity and valid_status."""
-    return keep_passing(price_orders(bronze_orders, clean_products), order_rules())
+def silver_orders_clean(bronze_orders: DataFrame, clean_products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Priced orders passing valid_quantity and valid_status (``carry`` columns pass through)."""
+    return keep_passing(price_orders(bronze_orders, clean_products, carry), order_rules())
 
 
 def completed_orders(silver_orders: DataFrame) -> DataFrame:
