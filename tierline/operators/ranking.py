@@ -57,16 +57,16 @@ def row_number_over(
     )
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        "_slice",
+        F.col("_slice").alias("_oslice"),
         *[F.col(c).alias(f"_g{i}") for i, c in enumerate(partition_by)],
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
     if offsets.count() <= BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
-    condition = ordered["_slice"] == offsets["_slice"]
+    condition = F.col("_slice") == F.col("_oslice")
     for i, c in enumerate(partition_by):
-        condition = condition & ordered[c].eqNullSafe(offsets[f"_g{i}"])
+        condition = condition & F.col(c).eqNullSafe(F.col(f"_g{i}"))
     numbered = ordered.join(offsets, condition, "inner").withColumn(
         name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     )
