@@ -12,6 +12,7 @@ from tierline.operators import changes as ops
 from tierline.plans import employees, jobs
 from tierline.plans.inputs import load
 from tierline.session import work_path
+from tierline.sources.tables import SchemaMismatch
 from tierline.sources.versioned import ChangeTable, ConstraintViolation
 
 from conftest import data_root
@@ -200,3 +201,52 @@ def test_guarded_append_rejects_whole_batches(spark):
     merged = sorted(tuple(r) for r in employees.upsert_merge(keyed, batches).collect())
     assert merged == [(1, "Ann", "Eng", 100.0, None), (7, "Gus", "Ops", 10.0, None)]
     assert keyed.history().where("version = 6").first()["inserted"] == 1
+
+
+ROW_SCHEMA = "id bigint, name string, dept string, salary double, bonus double, _change_type string"
+
+
+def test_append_with_an_extra_column_is_refused_and_writes_nothing(spark, small_log):
+    table = ChangeTable.create(spark, small_log, work_path(spark, "enforce-extra"), ["id"])
+    wider = spark.createDataFrame(
+        [(7, "Gus", "Eng", 60.0, None, "insert", "gus@example.com")], ROW_SCHEMA + ", email string"
+    )
+    with pytest.raises(SchemaMismatch):
+        table.append_version(wider, "WRITE")
+    assert table.version_range() == (1, 5)
+    assert "email" not in table.changes().columns
+
+
+def test_append_with_a_column_of_another_type_is_refused(spark, small_log):
+    table = ChangeTable.create(spark, small_log, work_path(spark, "enforce-type"), ["id"])
+    wrong = spark.createDataFrame(
+        [(7, "Gus", "Eng", "sixty", None, "insert")],
+        "id bigint, name string, dept string, salary string, bonus double, _change_type string",
+    )
+    with pytest.raises(SchemaMismatch):
+        table.append_version(wrong, "WRITE")
+    assert table.version_range() == (1, 5)
+
+
+def test_numbers_are_cast_to_the_table_type(spark, small_log):
+    table = ChangeTable.create(spark, small_log, work_path(spark, "enforce-cast"), ["id"])
+    narrow = spark.createDataFrame(
+        [(7, "Gus", "Eng", 60, None, "insert")],
+        "id int, name string, dept string, salary int, bonus double, _change_type string",
+    )
+    assert table.append_version(narrow, "WRITE") == 6
+    row = table.snapshot().where("id = 7").first()
+    assert row["salary"] == 60.0
+    assert dict(table.snapshot().dtypes)["salary"] == "double"
+
+
+def test_schema_merging_adds_the_column_null_for_earlier_rows(spark, small_log):
+    table = ChangeTable.create(spark, small_log, work_path(spark, "evolve"), ["id"])
+    wider = spark.createDataFrame(
+        [(7, "Gus", "Eng", 60.0, None, "insert", "gus@example.com")], ROW_SCHEMA + ", email string"
+    )
+    assert table.append_version(wider, "WRITE", merge_schema=True) == 6
+    now = {r["id"]: r["email"] for r in table.snapshot().collect()}
+    assert now == {1: None, 2: None, 3: None, 4: None, 7: "gus@example.com"}
+    assert "email" not in table.snapshot(5).columns or table.snapshot(5).where("email IS NOT NULL").count() == 0
+    assert table.snapshot(5).count() == 4
