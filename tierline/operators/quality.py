@@ -42,13 +42,18 @@ def rules_with(rules: Iterable[Rule], action: str) -> list[Rule]:
 
 
 def keep_passing(df: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """Rows that pass every drop rule (warn and fail rules never remove rows)."""
+    """Rows that pass every drop rule (warn and fail rules never remove rows).
+
+    The bare predicates are AND-ed: a filter keeps only rows where the condition
+    is TRUE, which is exactly "every rule passes", and unlike a ``coalesce``
+    wrapper the plain comparisons reach the Parquet scan as pushed filters.
+    """
     drop = rules_with(rules, DROP)
     if not drop:
         return df
-    condition = drop[0].passes()
+    condition = drop[0].predicate
     for rule in drop[1:]:
-        condition = condition & rule.passes()
+        condition = condition & rule.predicate
     return df.where(condition)
 
 

@@ -165,4 +165,9 @@ def silver_orders_clean(bronze_orders: DataFrame, clean_products: DataFrame, car
 
 
 def completed_orders(silver_orders: DataFrame) -> DataFrame:
-    return silver_orders.where(F.col("is_completed") == 1)
+    """Completed silver orders.
+
+    Filters on ``status`` (from which ``is_completed`` is derived) so that the
+    condition reaches the scan of the orders as a pushed filter.
+    """
+    return silver_orders.where(F.col("status") == "completed")
