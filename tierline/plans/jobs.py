@@ -29,8 +29,11 @@ def _silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver.silver_products_clean(load(spark, source_dir, "bronze_products"))
 
 
-def _silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return silver.silver_orders_clean(load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir))
+def _silver_orders(spark: SparkSession, source_dir: str, products: DataFrame | None = None) -> DataFrame:
+    """Silver orders priced against ``products`` (the cleansed catalog, built here when not given)."""
+    if products is None:
+        products = _silver_products(spark, source_dir)
+    return silver.silver_orders_clean(load(spark, source_dir, "bronze_orders"), products)
 
 
 def silver_customers_clean(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
@@ -56,7 +59,8 @@ def gold_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.gold_product_performance(_silver_orders(spark, source_dir), _silver_products(spark, source_dir))
+    products = _silver_products(spark, source_dir)
+    return gold.gold_product_performance(_silver_orders(spark, source_dir, products), products)
 
 
 def expectation_report(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
@@ -82,7 +86,8 @@ def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _product_measures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.product_performance_measures(_silver_orders(spark, source_dir), _silver_products(spark, source_dir))
+    products = _silver_products(spark, source_dir)
+    return gold.product_performance_measures(_silver_orders(spark, source_dir, products), products)
 
 
 def category_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,7 +107,8 @@ def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_band_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.price_band_sales(_silver_orders(spark, source_dir), _silver_products(spark, source_dir))
+    products = _silver_products(spark, source_dir)
+    return marts.price_band_sales(_silver_orders(spark, source_dir, products), products)
 
 
 def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
