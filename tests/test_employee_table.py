@@ -250,3 +250,31 @@ def test_schema_merging_adds_the_column_null_for_earlier_rows(spark, small_log):
     assert now == {1: None, 2: None, 3: None, 4: None, 7: "gus@example.com"}
     assert "email" not in table.snapshot(5).columns or table.snapshot(5).where("email IS NOT NULL").count() == 0
     assert table.snapshot(5).count() == 4
+
+
+def test_rebuild_adds_the_column_by_schema_merging_only(spark, sf001):
+    changes = load(spark, sf001, "employee_changes")
+    first_with = changes.where("bonus IS NOT NULL").agg(F.min("_version")).first()[0]
+    table, refused = employees.rebuild_with_added_column(changes, work_path(spark, "evolve-rebuild"))
+    assert refused
+    assert "bonus" in table.changes().columns
+    earlier = table.changes().where(F.col("_version") < first_with)
+    assert earlier.count() == changes.where(F.col("_version") < first_with).count()
+    assert earlier.where("bonus IS NOT NULL").count() == 0
+    assert table.version_range() == ops.version_range(changes)
+    got = sorted(tuple(r) for r in table.snapshot().select(*employees.COLUMNS).collect())
+    want = sorted(tuple(r) for r in ops.snapshot(changes, employees.KEYS).select(*employees.COLUMNS).collect())
+    assert got == want
+
+
+def test_rebuild_without_a_late_column_needs_no_merge(spark):
+    # Made-up change log whose bonus is filled from the first version on.
+    log = spark.createDataFrame(
+        [(1, "Ann", "Eng", 10.0, 1.0, 1, "2025-01-01 00:00:00", "WRITE", "insert"),
+         (1, "Ann", "Eng", 12.0, None, 2, "2025-01-02 00:00:00", "UPDATE", "update")],
+        "id bigint, name string, dept string, salary double, bonus double, _version bigint, "
+        "_commit_ts string, _operation string, _change_type string",
+    ).withColumn("_commit_ts", F.to_timestamp("_commit_ts"))
+    table, refused = employees.rebuild_with_added_column(log, work_path(spark, "evolve-none"))
+    assert not refused
+    assert [tuple(r) for r in table.snapshot().select(*employees.COLUMNS).collect()] == [(1, "Ann", "Eng", 12.0, None)]

@@ -19,6 +19,7 @@ from tierline.functions.text import parse_long_id
 from tierline.operators import changes as ops
 from tierline.operators.ranking import row_number_over
 from tierline.sources import schemas
+from tierline.sources.tables import SchemaMismatch
 from tierline.sources.versioned import ChangeTable, set_constraints
 from tierline.session import work_path
 
@@ -223,6 +224,45 @@ def upsert_merge(table: ChangeTable, batches: DataFrame, schema_ok: bool = True)
     return table.snapshot()
 
 
+def rebuild_with_added_column(
+    changes: DataFrame, location: str, column: str = "bonus"
+) -> tuple[ChangeTable, bool]:
+    """Rebuild the table at ``location`` so that ``column`` arrives by schema evolution.
+
+    The versions before the first one that carries a value in ``column`` are
+    written without it, as the table was before the column existed.  The
+    later versions are then appended: without schema merging the write is
+    refused and stores nothing; with it the column is added and reads NULL in
+    the earlier versions.  Returns the table and whether the plain append was
+    refused.  Its latest snapshot equals that of ``changes``.
+    """
+    spark = changes.sparkSession
+    log = changes.select(*COLUMNS, *ops.META)
+    first_with = log.where(F.col(column).isNotNull()).agg(F.min(ops.VERSION)).first()[0]
+    oldest = log.agg(F.min(ops.VERSION)).first()[0]
+    if first_with is None or oldest is None or first_with <= oldest:
+        return ChangeTable.create(spark, log, location, KEYS), False
+    table = ChangeTable.create(spark, log.where(F.col(ops.VERSION) < first_with).drop(column), location, KEYS)
+    later = log.where(F.col(ops.VERSION) >= first_with)
+    refused = False
+    try:
+        table.append_versions(later, int(first_with))
+    except SchemaMismatch:
+        refused = True
+    if refused:
+        table.append_versions(later, int(first_with), merge_schema=True)
+    return table, refused
+
+
+def schema_evolution(changes: DataFrame, location: str, column: str = "bonus") -> DataFrame:
+    """The current table after :func:`rebuild_with_added_column`, in the table's columns."""
+    table, _ = rebuild_with_added_column(changes, location, column)
+    current = table.snapshot()
+    if column not in current.columns:
+        current = current.withColumn(column, F.lit(None).cast(changes.schema[column].dataType))
+    return current.select(*COLUMNS)
+
+
 # ---------------------------------------------------------------- catalog
 
 CONSTRAINT_RESULT = StructType(

@@ -295,6 +295,13 @@ def employees_upsert_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return employees.upsert_merge(table, *_batches(spark, source_dir))
 
 
+def employee_schema_evolution(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Rebuild the employee table with ``bonus`` added by schema merging; the current table."""
+    return employees.schema_evolution(
+        _employee_changes(spark, source_dir), location or work_path(spark, "employees-evolving")
+    )
+
+
 def add_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
     table = _employee_table(spark, source_dir, "employees-constrained")
     table.register(employees.table_name())
