@@ -171,6 +171,12 @@ def gold_customer_summary_latest(spark: SparkSession, source_dir: str, as_of: dt
     )
 
 
+def customer_signup_cohorts(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    """Monthly signup cohorts (latest record per customer) and their buyers in each later month."""
+    latest = audits.latest_customers(load(spark, source_dir, "bronze_customers"))
+    return marts.customer_signup_cohorts(silver.silver_customers_clean(latest, as_of), _silver_orders(spark, source_dir))
+
+
 # ---------------------------------------------------------------- file audits
 
 def _files(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
