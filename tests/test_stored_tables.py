@@ -116,3 +116,22 @@ def test_upsert_resumes_after_the_last_committed_batch(spark, source):
     assert table.last_version() == once_more
     expected = jobs.silver_orders_upsert(spark, source)
     assert_same_bag(table.snapshot().select(*expected.columns).collect(), expected.collect())
+
+
+def test_rule_report_counts_a_missing_product_id_instead_of_failing(spark, source):
+    from tierline.plans import silver
+
+    products = load(spark, source, "bronze_products")
+    first_id = products.agg(F.min("product_id")).first()[0]
+    # Made up for the test: one catalog row loses its product id.
+    broken = products.withColumn(
+        "product_id", F.when(F.col("product_id") == F.lit(first_id), None).otherwise(F.col("product_id"))
+    )
+    report = silver.expectation_report(
+        load(spark, source, "bronze_customers"), broken, load(spark, source, "bronze_orders")
+    )
+    got = {(r["dataset"], r["rule"]): (r["checked_rows"], r["violations"]) for r in report.collect()}
+    assert len(got) == 9
+    assert got[("products", "required_product_id")] == (products.count(), 1)
+    plain = {(r["dataset"], r["rule"]): r["violations"] for r in jobs.expectation_report(spark, source).collect()}
+    assert plain[("products", "required_product_id")] == 0

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import files
-from tierline.operators.quality import violation_counts
 from tierline.operators import changes as ops
 from tierline.functions import lit_utc_timestamp
 from tierline.plans import audits, employees, gold, marts, refresh, silver
@@ -65,13 +64,11 @@ def gold_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def expectation_report(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
     """Checked rows and violations of the nine silver rules, each counted over all rows."""
-    customers = silver.derive_customers(load(spark, source_dir, "bronze_customers"), as_of)
-    products = silver.derive_products(load(spark, source_dir, "bronze_products"))
-    candidates = silver.price_orders(load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir))
-    return (
-        violation_counts(customers, silver.customer_rules(as_of), "customers")
-        .unionByName(violation_counts(products, silver.product_rules(), "products"))
-        .unionByName(violation_counts(candidates, silver.order_rules(), "orders"))
+    return silver.expectation_report(
+        load(spark, source_dir, "bronze_customers"),
+        load(spark, source_dir, "bronze_products"),
+        load(spark, source_dir, "bronze_orders"),
+        as_of,
     )
 
 

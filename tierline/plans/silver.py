@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions import lit_date, money, name_piece, normalize_email
-from tierline.operators.quality import DROP, FAIL, WARN, Rule, keep_passing, raise_on_failures
+from tierline.operators.quality import DROP, FAIL, WARN, Rule, keep_passing, raise_on_failures, violation_counts
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -171,3 +171,23 @@ def completed_orders(silver_orders: DataFrame) -> DataFrame:
     condition reaches the scan of the orders as a pushed filter.
     """
     return silver_orders.where(F.col("status") == "completed")
+
+
+# ---------------------------------------------------------------- rule report
+
+def expectation_report(
+    bronze_customers: DataFrame, bronze_products: DataFrame, bronze_orders: DataFrame, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Checked rows and violations of the nine silver rules, each counted over all rows.
+
+    The report counts fail-rule violations instead of raising on them; orders
+    are checked as they pair with the catalog after its drop rules.
+    """
+    customers = derive_customers(bronze_customers, as_of)
+    products = derive_products(bronze_products)
+    candidates = price_orders(bronze_orders, silver_products_clean(bronze_products, check_fail_rules=False))
+    return (
+        violation_counts(customers, customer_rules(as_of), "customers")
+        .unionByName(violation_counts(products, product_rules(), "products"))
+        .unionByName(violation_counts(candidates, order_rules(), "orders"))
+    )
