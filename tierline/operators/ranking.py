@@ -62,7 +62,9 @@ def row_number_over(
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    if offsets.count() <= BROADCAST_ROWS:
+    # Without groups there is one offset row per slice, a bound known up front;
+    # with groups the table is counted before it is broadcast.
+    if (not partition_by and slices <= BROADCAST_ROWS) or (partition_by and offsets.count() <= BROADCAST_ROWS):
         offsets = F.broadcast(offsets)
     condition = F.col("_slice") == F.col("_oslice")
     for i, c in enumerate(partition_by):
