@@ -26,7 +26,7 @@ from tierline.session import work_path
 KEYS = ["id"]
 VALUES = ["name", "dept", "salary", "bonus"]
 COLUMNS = [*KEYS, *VALUES]
-# The lab's checks on arriving rows: a 64-bit integer id and a positive salary.
+# Checks on arriving rows: a 64-bit integer id and a positive salary.
 SALARY_POSITIVE = ("salary_positive", "salary > 0")
 INVALID_ID = "invalid_id"
 SALARY_NOT_POSITIVE = "salary_not_positive"
