@@ -278,3 +278,20 @@ def test_rebuild_without_a_late_column_needs_no_merge(spark):
     table, refused = employees.rebuild_with_added_column(log, work_path(spark, "evolve-none"))
     assert not refused
     assert [tuple(r) for r in table.snapshot().select(*employees.COLUMNS).collect()] == [(1, "Ann", "Eng", 12.0, None)]
+
+
+def test_a_lossy_number_type_is_refused(spark, small_log):
+    table = ChangeTable.create(spark, small_log, work_path(spark, "enforce-narrow"), ["id"])
+    fractional_ids = spark.createDataFrame(
+        [(7.5, "Gus", "Eng", 60.0, None, "insert")],
+        "id double, name string, dept string, salary double, bonus double, _change_type string",
+    )
+    with pytest.raises(SchemaMismatch):
+        table.append_version(fractional_ids, "WRITE")
+    long_salary = spark.createDataFrame(
+        [(7, "Gus", "Eng", 60, None, "insert")],
+        "id bigint, name string, dept string, salary bigint, bonus double, _change_type string",
+    )
+    with pytest.raises(SchemaMismatch):
+        table.append_version(long_salary, "WRITE")
+    assert table.version_range() == (1, 5)
