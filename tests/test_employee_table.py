@@ -295,3 +295,32 @@ def test_a_lossy_number_type_is_refused(spark, small_log):
     with pytest.raises(SchemaMismatch):
         table.append_version(long_salary, "WRITE")
     assert table.version_range() == (1, 5)
+
+
+def test_added_column_reads_null_then_takes_values_without_merging(spark, small_log):
+    from pyspark.sql.types import StringType, StructField
+
+    table = ChangeTable.create(spark, small_log, work_path(spark, "add-columns"), ["id"])
+    table.add_columns([StructField("email", StringType())])
+    assert table.snapshot().where("email IS NOT NULL").count() == 0
+    assert "email" in table.snapshot(1).columns
+    wider = spark.createDataFrame(
+        [(7, "Gus", "Eng", 60.0, None, "insert", "gus@example.com")], ROW_SCHEMA + ", email string"
+    )
+    assert table.append_version(wider, "WRITE") == 6
+    assert {r["id"]: r["email"] for r in table.snapshot().collect()}[7] == "gus@example.com"
+    with pytest.raises(SchemaMismatch):
+        table.add_columns([StructField("email", StringType())])
+
+
+def test_added_column_reaches_the_catalog_entry(spark, small_log):
+    from pyspark.sql.types import StringType, StructField
+
+    table = ChangeTable.create(spark, small_log, work_path(spark, "add-columns-named"), ["id"])
+    name = employees.table_name()
+    table.register(name)
+    table.add_columns([StructField("email", StringType())])
+    named = spark.table(name)
+    assert "email" in named.columns
+    assert named.where("email IS NOT NULL").count() == 0
+    table.drop_registration()
