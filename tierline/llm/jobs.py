@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import neural_lm, packing, pii, toxicity
+from tierline.llm import fingerprints, jaccard, neural_lm, packing, pii, toxicity
 from tierline.llm.storage import stored
 
 
@@ -62,3 +62,55 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return neural_lm.scored(docs, counts, known, network, ["doc_id", "held_out"]).withColumn(
         "train_tokens", F.lit(known.total).cast("long")
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str, radius: int = 3) -> DataFrame:
+    """Fingerprints of every document and of the same text with its last quarter replaced.
+
+    The replacement is the beginning of the document with the next larger id.
+    ``n_near`` counts, for ids divisible by 100, the documents whose fingerprints
+    differ in at most ``radius`` bits, the document itself included.  A null id
+    counts as the smallest; of repeated ids the smallest text follows.
+    """
+    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    docs = table(spark, folder, "documents").select(key.alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    n_chars = F.length("text").cast("long")
+    cut = F.shiftright(F.length("text"), 2)
+    order = stored(fingerprints.following(docs.select("key")), "next-documents")
+    wanted = docs.groupBy("key").agg(F.max(cut).alias("cut")).join(order, "key")
+    heads = wanted.withColumnRenamed("key", "for").join(docs, F.col("next") == F.col("key"))
+    heads = heads.groupBy(F.col("for").alias("key")).agg(F.min(F.substring("text", F.lit(1), F.col("cut"))).alias("head"))
+    kept = F.substring("text", F.lit(1), F.length("text") - cut)
+    edited = F.concat(kept, F.substring("head", F.lit(1), cut))
+    both = docs.join(heads, "key").select("key", n_chars.alias("n_chars"), "text", edited.alias("edited"))
+    versions = F.explode(F.array(F.struct(F.lit(False).alias("is_edited"), "text"), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text"))))
+    rows = both.select("key", "n_chars", F.xxhash64("text").alias("row"), F.sha2("edited", 256).alias("sha"), versions.alias("v"))
+    found = stored(fingerprints.fingerprints(rows.select("key", "n_chars", "row", "sha", "v.is_edited", "v.text")), "fingerprints")
+
+    half = lambda name, edited: F.max(F.when(F.col("is_edited") == edited, F.col(name)))
+    per_doc = found.groupBy("key", "n_chars", "row", "sha").agg(
+        half("high", False).alias("high"), half("low", False).alias("low"), half("high", True).alias("edited_high"), half("low", True).alias("edited_low")
+    )
+    originals = found.where(~F.col("is_edited"))
+    nexts = originals.groupBy(F.col("key").alias("next")).agg(F.min(F.struct("high", "low")).alias("after"))
+    copies = originals.groupBy(F.col("high").alias("near_high"), F.col("low").alias("near_low")).agg(F.count("*").alias("copies"))
+    asked = originals.where(F.col("key") % 100 == 0)
+    near = fingerprints.within_radius(asked, originals, radius).join(copies, ["near_high", "near_low"])
+    near = near.groupBy("high", "low").agg(F.sum("copies").alias("n_near"))
+    text = lambda *halves: F.concat(*[F.lpad(F.lower(F.hex(h)), 16, "0") for h in halves])
+    like = lambda a, b: fingerprints.likeness(fingerprints.distance((F.col("high"), F.col("low")), (a, b)))
+    return per_doc.join(order, "key").join(nexts, "next").join(near, ["high", "low"], "left").select(
+        F.when(F.col("key") > -(1 << 63), F.col("key")).alias("doc_id"),
+        "n_chars",
+        F.col("sha").alias("edited_sha256"),
+        text("high", "low").alias("fingerprint"),
+        text("edited_high", "edited_low").alias("edited_fingerprint"),
+        like(F.col("edited_high"), F.col("edited_low")).alias("near_edited"),
+        like(F.col("after.high"), F.col("after.low")).alias("near_next"),
+        F.when(F.col("key") % 100 == 0, F.col("n_near")).alias("n_near"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word runs."""
+    return jaccard.similar_groups(table(spark, folder, "documents"), size=4, percent=85)
