@@ -155,14 +155,17 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     by_text = listed.join(repeated, "entry").groupBy("id").agg(F.array_sort(F.collect_set(order)).alias("found"))
     sizes = found.select("id", "n", "counted").distinct()
     alone = F.col("counted") - F.size(F.filter("found", lambda e: ~e["late"]))
-    placed = by_text.join(sizes, "id").select("id", "n", alone.alias("alone"), F.posexplode("found").alias("at", "e"))
+    placed = by_text.join(sizes, "id").select("id", "n", alone.alias("alone"), "found")
+    placed = placed.select("id", "n", "alone", F.posexplode("found").alias("at", "e"))
     placed = placed.select("id", "n", F.col("e.entry").alias("entry"), (F.col("alone") + F.col("at")).alias("place"))
     placed = placed.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
     small = found.select("id", "n", F.explode("subsets").alias("entry"), F.lit(0).alias("place")).distinct()
     entries = stored(placed.union(small), "rare-entries")
 
-    # The member with the fewest rarer ones is likely the original of near copies.
-    heads = entries.groupBy("entry").agg(F.count("*").alias("times"), F.min(F.struct("place", "id", "n")).alias("head"))
+    # Near copies differ least from their original, which is likely the text with most exact copies.
+    copies = texts.groupBy("id").agg(F.count("*").alias("copies"))
+    head = F.max(F.struct("copies", "id", "n", "place")).alias("head")
+    heads = entries.join(copies, "id").groupBy("entry").agg(F.count("*").alias("times"), head)
     lists = stored(entries.join(heads.where("times > 1").drop("times"), "entry"), "lists")
     members = stored(_members(texts.join(lists.select("id").distinct(), "id", "left_semi"), size), "sets")
 
@@ -180,7 +183,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     apart = grouped.where("component != head").select("entry", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "place", "component")])
     pairs = apart.join(grouped.drop("head"), "entry").where((F.col("a_component") != F.col("component")) & _may_link(percent, "a_", ""))
     pairs = pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()
-    group = components(links.union(_linked(pairs, members, percent)))
+    more = stored(_linked(pairs, members, percent), "more-links")
+    group = components(links.union(more))
 
     ids = rows.select("key", F.xxhash64("text").alias("id"))
     own = ids.groupBy("id").agg(F.min("key").alias("key")).join(group, "id", "left")

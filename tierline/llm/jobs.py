@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import fingerprints, jaccard, neural_lm, packing, pii, toxicity
+from tierline.llm import decontamination, fingerprints, jaccard, neural_lm, packing, pii, quality, rollups, tokens, toxicity
 from tierline.llm.storage import stored
+from tierline.session import work_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -114,3 +115,22 @@ def document_fingerprints(spark: SparkSession, folder: str, radius: int = 3) ->
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word runs."""
     return jaccard.similar_groups(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that nearly repeat a benchmark item, and where."""
+    return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from the first load of all documents."""
+    docs = table(spark, folder, "documents").select("source", "lang", "text")
+    counts = tokens.counted(docs, os.environ["TOKENIZER_DIR"]).withColumn("tokenizer", F.lit("byte_bpe_50k"))
+    totals = rollups.TokenTotals(spark, work_path(spark, "token-totals"))
+    totals.commit("first-load", rollups.inserts(counts))
+    return totals.totals()
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether it is kept."""
+    return quality.judged(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -5,10 +5,14 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 # How the vocabulary splits text before merging bytes.
@@ -57,3 +61,16 @@ class ByteTokenizer:
 def byte_tokenizer(folder: str) -> ByteTokenizer:
     """One tokenizer for all tasks of a Python worker."""
     return ByteTokenizer(folder)
+
+
+def counted(docs: DataFrame, tokenizer_dir: str, text: str = "text", count: str = "n_tokens") -> DataFrame:
+    """``docs`` with ``text`` replaced by its number of tokens; null counts as empty text."""
+    rest = [c for c in docs.columns if c not in (text, count)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = byte_tokenizer(tokenizer_dir)
+        for batch in batches:
+            lengths = [len(tokenizer.encode(value.as_py())) // 4 for value in batch[text]]
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in rest], pa.array(lengths, pa.int64())], names=[*rest, count])
+
+    return docs.select(*rest, text).mapInArrow(run, StructType([docs.schema[c] for c in rest]).add(count, LongType()))
