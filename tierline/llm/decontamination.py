@@ -155,3 +155,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str
 
     found = reduce(DataFrame.unionAll, map(scan, range(blocks)))
     return found.withColumnsRenamed({"key": key, "item": item})
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no near copy of a benchmark item, with all columns.
+
+    Rows without a key go by a hash of their text.
+    """
+    named = docs.withColumn("_key", F.coalesce(key, F.xxhash64(text), F.lit(0)))
+    found = leaks(named, benchmark, "_key", text=text).select("_key").distinct()
+    return named.join(found, "_key", "left_anti").select(*docs.columns)

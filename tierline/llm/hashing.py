@@ -45,14 +45,14 @@ def _powers(n: int) -> np.ndarray:
 
 
 def text_chunks(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a text column into runs of whole rows of about ``max_bytes``.
+    """Split a text or binary column into runs of whole rows of about ``max_bytes``.
 
     Yields the first row's index, the UTF-8 bytes and each row's offset in them
     (one more than rows).  Null counts as empty text.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0

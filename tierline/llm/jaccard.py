@@ -196,3 +196,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
         F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") == 0, F.col("key")).otherwise(F.col("component_id")).alias("component_id"),
     )
+
+
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """The row with the smallest ``key`` of each group of similar documents, with all columns.
+
+    Rows without a key go by a hash of their text; of repeated rows one stays.
+    """
+    named = docs.withColumn("_key", F.coalesce(key, F.xxhash64(text), F.lit(0)))
+    groups = similar_groups(named, "_key", text, size, percent)
+    first = groups.where("_key = component_id").select("_key").distinct()
+    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import decontamination, fingerprints, jaccard, neural_lm, packing, pii, quality, rollups, tokens, toxicity
+from tierline.llm import decontamination, fingerprints, jaccard, neural_lm, packing, pii, quality, repeats, rollups, tokens, toxicity
 from tierline.llm.storage import stored
 from tierline.session import work_path
 
@@ -134,3 +134,8 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether it is kept."""
     return quality.judged(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere."""
+    return repeats.without_repeats(table(spark, folder, "documents")).drop("kept")

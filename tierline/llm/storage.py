@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 
 from tierline.session import work_path
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read instead of a
-    recomputation, and several consumers read one result.
+    recomputation, and several consumers read one result.  The shuffle files of
+    the write are of no more use and are freed at once.
     """
     spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
+    path, before = work_path(spark, name), spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)

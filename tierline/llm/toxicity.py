@@ -216,3 +216,8 @@ def scored(docs: DataFrame, model: Classifier, text: str = "text", score: str =
             )
 
     return kept.mapInArrow(run, StructType([*kept.schema.fields]).add(score, DoubleType()))
+
+
+def without_toxic(docs: DataFrame, model: Classifier, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with their columns."""
+    return scored(docs, model, score="_toxicity").where(F.col("_toxicity") < limit).select(*docs.columns)
