@@ -103,6 +103,28 @@ def _entries(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, n int, counted int, entries array<long>, subsets array<long>")
 
 
+def _rare_entries(found: DataFrame, percent: int, part: float) -> DataFrame:
+    """List entries that two similar sets can't all lack: ``id``, set size ``n``, ``entry`` and its ``place``.
+
+    Members in the counted ``part`` of all hash values come first, the rarest of them
+    at the front; then the rest.  Entries of a single text are left out, but count
+    for the place of the others.
+    """
+    listed = found.select("id", F.explode("entries").alias("entry"))
+    repeated = listed.groupBy("entry").agg(F.count("*").alias("times")).where("times > 1")
+    late = F.col("entry") >= int(part * 2.0**64) - (1 << 63) if part < 1 else F.lit(False)
+    order = F.struct(late.alias("late"), F.when(late, 0).otherwise(F.col("times")).alias("times"), "entry")
+    by_text = listed.join(repeated, "entry").groupBy("id").agg(F.array_sort(F.collect_set(order)).alias("found"))
+    alone = F.col("counted") - F.size(F.filter("found", lambda e: ~e["late"]))
+    sizes = found.select("id", "n", "counted").distinct()
+    placed = by_text.join(sizes, "id").select("id", "n", alone.alias("alone"), "found")
+    placed = placed.select("id", "n", "alone", F.posexplode("found").alias("at", "e"))
+    placed = placed.select("id", "n", F.col("e.entry").alias("entry"), (F.col("alone") + F.col("at")).alias("place"))
+    placed = placed.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
+    small = found.select("id", "n", F.explode("subsets").alias("entry"), F.lit(0).alias("place"))
+    return placed.union(small.distinct())
+
+
 def _members(texts: DataFrame, size: int) -> DataFrame:
     """The whole set of each text."""
 
@@ -147,27 +169,22 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     texts = rows.select(F.xxhash64("text").alias("id"), "text")
     found = stored(_entries(texts, size, percent), "set-entries")
 
-    listed = found.select("id", F.explode("entries").alias("entry"))
-    repeated = listed.groupBy("entry").agg(F.count("*").alias("times")).where("times > 1")
-    # Counted members come first, the rarest of them at the front; then the rest.
-    late = F.col("entry") >= int(counted_part(percent) * 2.0**64) - (1 << 63)
-    order = F.struct(late.alias("late"), F.when(late, 0).otherwise(F.col("times")).alias("times"), "entry")
-    by_text = listed.join(repeated, "entry").groupBy("id").agg(F.array_sort(F.collect_set(order)).alias("found"))
-    sizes = found.select("id", "n", "counted").distinct()
-    alone = F.col("counted") - F.size(F.filter("found", lambda e: ~e["late"]))
-    placed = by_text.join(sizes, "id").select("id", "n", alone.alias("alone"), "found")
-    placed = placed.select("id", "n", "alone", F.posexplode("found").alias("at", "e"))
-    placed = placed.select("id", "n", F.col("e.entry").alias("entry"), (F.col("alone") + F.col("at")).alias("place"))
-    placed = placed.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
-    small = found.select("id", "n", F.explode("subsets").alias("entry"), F.lit(0).alias("place")).distinct()
-    entries = stored(placed.union(small), "rare-entries")
+    # Counting a part of all members tells which texts may be similar to another one.
+    # For those few, all members are counted; then few lists hold texts that differ.
+    rare = stored(_rare_entries(found, percent, counted_part(percent)), "rare-entries")
+    shared = rare.groupBy("entry").agg(F.count("*").alias("times")).where("times > 1").select("entry")
+    asked = rare.join(shared, "entry", "left_semi").select("id").distinct()
+    members = stored(_members(texts.join(asked, "id", "left_semi"), size), "sets")
+    subsets = found.where(F.size("subsets") > 0).select("id", "subsets")
+    n = F.size("members")
+    whole = members.join(subsets.dropDuplicates(["id"]), "id", "left").select("id", n.alias("n"), n.alias("counted"), F.col("members").alias("entries"), "subsets")
+    entries = stored(_rare_entries(whole, percent, 1.0), "rarest-entries")
 
     # Near copies differ least from their original, which is likely the text with most exact copies.
     copies = texts.groupBy("id").agg(F.count("*").alias("copies"))
     head = F.max(F.struct("copies", "id", "n", "place")).alias("head")
     heads = entries.join(copies, "id").groupBy("entry").agg(F.count("*").alias("times"), head)
     lists = stored(entries.join(heads.where("times > 1").drop("times"), "entry"), "lists")
-    members = stored(_members(texts.join(lists.select("id").distinct(), "id", "left_semi"), size), "sets")
 
     first = lists.select("*", F.col("head.n").alias("head_n"), F.col("head.place").alias("head_place"))
     first = first.where((F.col("id") != F.col("head.id")) & _may_link(percent, "", "head_"))
@@ -182,7 +199,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     grouped = stored(grouped.select("entry", "id", "n", "place", "component", F.coalesce("head_component", "head_id").alias("head")), "grouped")
     apart = grouped.where("component != head").select("entry", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "place", "component")])
     pairs = apart.join(grouped.drop("head"), "entry").where((F.col("a_component") != F.col("component")) & _may_link(percent, "a_", ""))
-    pairs = pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()
+    pairs = stored(pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct(), "pairs-left")
     more = stored(_linked(pairs, members, percent), "more-links")
     group = components(links.union(more))
 
@@ -190,7 +207,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     own = ids.groupBy("id").agg(F.min("key").alias("key")).join(group, "id", "left")
     own = own.select("id", "key", F.coalesce("component", "id").alias("component"))
     lowest = own.groupBy("component").agg(F.min("key").alias("component_id"))
-    labels = own.join(lowest, "component").select("id", "component_id").join(sizes.select("id", "n"), "id")
+    sizes = found.select("id", "n").distinct()
+    labels = own.join(lowest, "component").select("id", "component_id").join(sizes, "id")
     return ids.join(labels, "id").select(
         F.col("key").alias(key),
         F.col("n").cast("long").alias("n_shingles"),
