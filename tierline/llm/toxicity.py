@@ -25,7 +25,7 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 12
 #: At most so many labelled documents train the classifier, the lowest by hash.
-TRAINING_DOCUMENTS = 10_000
+TRAINING_DOCUMENTS = 4000
 STEPS = 100
 #: In the first steps all passages of a toxic document count as toxic.
 WARM_STEPS = 30
@@ -45,6 +45,7 @@ class Bags:
     document: np.ndarray  # of each passage
     gram: np.ndarray
     first_gram: np.ndarray  # of each word, and the end
+    name: np.ndarray  # the hash of each distinct word
 
 
 def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,8 +71,11 @@ def _grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return bucket[order], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(starts)))])
 
 
-def bags(data: np.ndarray, offsets: np.ndarray) -> Bags | None:
-    """Cut each text into passages of ``PASSAGE_WORDS`` words; None if there are no words."""
+def bags(data: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = None) -> Bags | None:
+    """Cut each text into passages of ``PASSAGE_WORDS`` words; None if there are no words.
+
+    Words whose hashes are ``known`` get no n-grams.
+    """
     found = words(data, offsets, NOT_ALPHANUMERIC)
     if not len(found.hashes):
         return None
@@ -81,11 +85,31 @@ def bags(data: np.ndarray, offsets: np.ndarray) -> Bags | None:
     document = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(document)) - found.first[document]
     passage = first_passage[document] + place // PASSAGE_WORDS
-    _, example, word = np.unique(found.hashes, return_index=True, return_inverse=True)
+    name, example, word = np.unique(found.hashes, return_index=True, return_inverse=True)
     both, times = np.unique(passage * len(example) + word, return_counts=True)
     of, size = both // len(example), np.bincount(passage)
-    gram, first_gram = _grams(found.data, found.starts[example], found.ends[example])
-    return Bags(of, both % len(example), times / size[of], np.repeat(np.arange(len(counts)), passages), gram, first_gram)
+    word = both % len(example)
+    new = example if known is None else example[~np.isin(name, known)]
+    gram, first_gram = _grams(found.data, found.starts[new], found.ends[new]) if len(new) else (np.zeros(0, np.int32), np.zeros(1, int))
+    return Bags(of, word, times / size[of], np.repeat(np.arange(len(counts)), passages), gram, first_gram, name)
+
+
+def all_bags(texts: pa.Array) -> Bags | None:
+    """The bags of many texts, built piece by piece; each distinct word's n-grams are held once."""
+    parts: list[tuple[np.ndarray, ...]] = []
+    names, passages = np.zeros(0, np.uint64), 0
+    for row, data, offsets in text_chunks(texts):
+        found = bags(data, offsets, names)
+        if found:
+            new = found.name[~np.isin(found.name, names)]
+            parts.append((found.passage + passages, found.name[found.word], found.share, found.document + row, found.gram, np.diff(found.first_gram)))
+            names, passages = np.concatenate([names, new]), passages + len(found.document)
+    if not parts:
+        return None
+    passage, hashes, share, document, gram, sizes = (np.concatenate(c) for c in zip(*parts, strict=True))
+    order = np.argsort(names)
+    word = order[np.searchsorted(names, hashes, sorter=order)]
+    return Bags(passage, word, share, document, gram, np.concatenate([[0], np.cumsum(sizes)]), names)
 
 
 def _highest(values: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
@@ -150,7 +174,7 @@ def _fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Classifier:
     the harmless passages of toxic documents don't blur the vectors.
     """
     share = float(np.mean(labels)) if len(labels) else 0.0
-    found = bags(*next(text_chunks(texts, 1 << 60))[1:]) if len(texts) else None
+    found = all_bags(texts)
     if found is None or share in (0.0, 1.0):
         return Classifier(np.zeros(BUCKETS, np.float32), 1.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))), share)
     random = np.random.default_rng(seed)
@@ -158,12 +182,15 @@ def _fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Classifier:
     softmax = random.normal(0, 1, DIMENSIONS).astype(np.float32)
     bias = float(np.log(share / (1 - share)))
     sizes = np.diff(found.first_gram)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     # N-grams that few passages have tell nothing about other texts.
     spread = np.bincount(found.gram, np.bincount(found.word, minlength=len(sizes))[owner], BUCKETS)
     common = spread >= RARE_PASSAGES
     vectors[~common] = 0
-    owner, gram = owner[common[found.gram]], found.gram[common[found.gram]]
+    kept = common[found.gram]
+    owner, gram = owner[kept].astype(np.int64), found.gram[kept].astype(np.int64)
+    del kept
+    found.gram = found.gram[:0]
     toxic = labels[found.document] == 1
     moments = [np.zeros_like(vectors), np.zeros_like(vectors), np.zeros_like(softmax), np.zeros_like(softmax)]
     for step in range(1, STEPS + 1):
