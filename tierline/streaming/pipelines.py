@@ -1,18 +1,18 @@
 """The order and employee streams.
 
-Every job reads its input as a file stream, processes what is available in
-micro-batches and stops; its state (source offsets, and for distinct counts
-the streaming deduplication state) lives in the checkpoint, and its output in
-per-batch folders (:mod:`tierline.streaming.sinks`).  Running a job again with
-the same checkpoint and sink picks up only new input.  Results are read back
-from the sinks as ordinary batch tables.
+Every job reads its input as one file stream, processes what is available in
+micro-batches and stops.  The checkpoint holds which files were taken; results
+and the values already counted lie in tables that each micro-batch updates
+(:mod:`tierline.streaming.sinks`), on disk and not in the executors' memory.
+Running a job again with the same checkpoint and sink picks up only new input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import changes as ops
@@ -20,7 +20,7 @@ from tierline.operators.dedup import latest_per_key
 from tierline.operators.quality import keep_passing, violation_counts
 from tierline.plans import silver
 from tierline.session import work_path
-from tierline.streaming.sinks import BATCH, BatchFolders, run_available
+from tierline.streaming.sinks import BATCH, BatchFolders, KeyedTable, run_available
 
 
 @dataclass
@@ -35,9 +35,6 @@ class StreamPaths:
         root = work_path(spark, name)
         return cls(f"{root}/checkpoint", f"{root}/sink")
 
-    def part(self, name: str) -> StreamPaths:
-        return StreamPaths(f"{self.checkpoint}/{name}", f"{self.sink}/{name}")
-
 
 # ---------------------------------------------------------------- orders to silver
 
@@ -68,90 +65,73 @@ def rule_counts_per_batch(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return BatchFolders(f"{paths.sink}/rule_counts").read(spark)
 
 
-# ---------------------------------------------------------------- additive aggregates with exact distinct counts
+# ---------------------------------------------------------------- running totals with exact distinct counts
 
-def _distinct_members(
-    rows: DataFrame, key: str, members: dict[str, str], paths: StreamPaths
-) -> None:
-    """Count, per key, the distinct values of each member column, exactly and incrementally.
+@dataclass(frozen=True)
+class Total:
+    """A running total: how a micro-batch computes it, and how two partial results add up."""
 
-    Streaming deduplication keeps every (key, kind, value) seen in the
-    checkpointed state store and lets only first sightings through; each
-    micro-batch then records how many new values each key gained.  The
-    deduplication shuffles on the whole triple, so one huge key spreads over
-    many tasks.
-    """
-    facts = rows.select(
-        key,
-        F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(col).cast("string").alias("member"))
-                            for kind, col in members.items()])).alias("f"),
-    ).select(key, "f.kind", "f.member").where(F.col("member").isNotNull())
-    firsts = facts.dropDuplicates([key, "kind", "member"])
-    out = BatchFolders(paths.sink)
+    partial: Column
+    merge: Callable[[str], Column]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out.write(batch.groupBy(key, "kind").agg(F.count(F.lit(1)).alias("n")), batch_id)
 
-    run_available(firsts, handle, paths.checkpoint)
+def _running_totals(
+    rows: DataFrame, key: str, totals: dict[str, Total], members: dict[str, str], paths: StreamPaths
+) -> DataFrame:
+    """One row per ``key`` with its totals and the distinct values of each member column.
 
+    Each micro-batch records the (key, column, value) triples that no earlier
+    batch has seen and adds their number, with its own totals, to the table of
+    results.  Both come from the same rows, so all columns always cover the
+    same input.  Triples are compared by a join on all three parts, which
+    spreads a very large key over many tasks.
+    """
+    spark = rows.sparkSession
+    seen = BatchFolders(f"{paths.sink}/seen")
+    results = KeyedTable(spark, f"{paths.sink}/totals", [key])
+    triple = [key, "kind", "member"]
 
-def _additive_totals(rows: DataFrame, key: str, aggs: list, paths: StreamPaths) -> None:
-    """Per micro-batch partial aggregates per key (pre-aggregated before the shuffle)."""
-    out = BatchFolders(paths.sink)
+    def combine(both: DataFrame) -> DataFrame:
+        merged = [total.merge(name).alias(name) for name, total in totals.items()]
+        return both.groupBy(key).agg(*merged, *[F.sum(kind).alias(kind) for kind in members])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        out.write(batch.groupBy(key).agg(*aggs), batch_id)
+        batch = batch.persist()
+        try:
+            facts = F.explode(
+                F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("member")) for k, c in members.items()])
+            )
+            found = batch.select(key, facts.alias("f")).select(key, "f.*").where("member IS NOT NULL").distinct()
+            new = found.join(seen.before(batch.sparkSession, batch_id, found.schema), triple, "left_anti").persist()
+            seen.write(new, batch_id)
+            gained = new.groupBy(key).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in members])
+            sums = batch.groupBy(key).agg(*[total.partial.alias(name) for name, total in totals.items()])
+            results.merge(sums.join(gained, key, "left").fillna(0, list(members)), batch_id, combine)
+            new.unpersist()
+        finally:
+            batch.unpersist()
 
     run_available(rows, handle, paths.checkpoint)
+    return results.read().select(key, *totals, *members)
 
 
 def _completed(orders: DataFrame, clean_products: DataFrame) -> DataFrame:
     return silver.completed_orders(keep_passing(silver.price_orders(orders, clean_products), silver.order_rules()))
 
 
-def _distinct_counts(spark: SparkSession, key: str, kinds: list[str], paths: StreamPaths) -> DataFrame:
-    log = BatchFolders(paths.sink).read(spark)
-    return log.groupBy(key).agg(
-        *[F.sum(F.when(F.col("kind") == k, F.col("n"))).cast("bigint").alias(k) for k in kinds]
-    )
+def _orders_and_revenue() -> dict[str, Total]:
+    money = lambda name: F.sum(name).cast("decimal(20,2)")
+    return {"total_orders": Total(F.count(F.lit(1)), F.sum), "total_revenue": Total(money("order_amount"), money)}
 
 
 def daily_sales(orders: DataFrame, clean_products: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Daily completed-order totals maintained from the order stream; no arrival is too late.
-
-    Sums are kept as per-batch partials and added up on read; distinct buyers
-    and products come from streaming deduplication state.  Returns one row per
-    order_date.
-    """
-    spark = orders.sparkSession
-    completed = _completed(orders, clean_products)
-    _additive_totals(
-        completed,
+    """Daily completed-order totals maintained from the order stream; no arrival is too late."""
+    return _running_totals(
+        _completed(orders, clean_products),
         "order_date",
-        [
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("order_amount").alias("revenue"),
-            F.sum("quantity").cast("bigint").alias("units"),
-        ],
-        paths.part("totals"),
-    )
-    _distinct_members(
-        completed, "order_date", {"unique_customers": "customer_id", "unique_products": "product_id"},
-        paths.part("distinct"),
-    )
-    totals = BatchFolders(paths.part("totals").sink).read(spark).groupBy("order_date").agg(
-        F.sum("orders").cast("bigint").alias("total_orders"),
-        F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
-        F.sum("units").cast("bigint").alias("total_units_sold"),
-    )
-    distinct = _distinct_counts(spark, "order_date", ["unique_customers", "unique_products"], paths.part("distinct"))
-    return totals.join(distinct, "order_date", "left").select(
-        "order_date",
-        "total_orders",
-        "total_revenue",
-        "total_units_sold",
-        F.coalesce("unique_customers", F.lit(0)).cast("bigint").alias("unique_customers"),
-        F.coalesce("unique_products", F.lit(0)).cast("bigint").alias("unique_products"),
+        {**_orders_and_revenue(), "total_units_sold": Total(F.sum("quantity"), F.sum)},
+        {"unique_customers": "customer_id", "unique_products": "product_id"},
+        paths,
     )
 
 
@@ -161,63 +141,39 @@ def customer_revenue(orders: DataFrame, clean_products: DataFrame, paths: Stream
     Each micro-batch aggregates per customer before shuffling, so an account
     holding a large share of the rows sends one partial row per task.
     """
-    spark = orders.sparkSession
-    completed = _completed(orders, clean_products).where(F.col("customer_id").isNotNull())
-    _additive_totals(
-        completed,
+    return _running_totals(
+        _completed(orders, clean_products).where(F.col("customer_id").isNotNull()),
         "customer_id",
-        [
-            F.count(F.lit(1)).alias("orders"),
-            F.sum("order_amount").alias("revenue"),
-            F.min("order_date").alias("first"),
-            F.max("order_date").alias("last"),
-        ],
-        paths.part("totals"),
-    )
-    _distinct_members(completed, "customer_id", {"unique_products": "product_id"}, paths.part("distinct"))
-    totals = BatchFolders(paths.part("totals").sink).read(spark).groupBy("customer_id").agg(
-        F.sum("orders").cast("bigint").alias("total_orders"),
-        F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
-        F.min("first").alias("first_order_date"),
-        F.max("last").alias("last_order_date"),
+        {
+            **_orders_and_revenue(),
+            "first_order_date": Total(F.min("order_date"), F.min),
+            "last_order_date": Total(F.max("order_date"), F.max),
+        },
+        {"unique_products": "product_id"},
+        paths,
     )
-    distinct = _distinct_counts(spark, "customer_id", ["unique_products"], paths.part("distinct"))
-    return totals.join(distinct, "customer_id", "left").select(
-        "customer_id", "total_orders", "total_revenue", "first_order_date", "last_order_date",
-        F.coalesce("unique_products", F.lit(0)).cast("bigint").alias("unique_products"),
-    )
-
 
-# ---------------------------------------------------------------- keyed latest-row sinks
 
-def _latest_rows_log(rows: DataFrame, keys: list[str], order_col: str, paths: StreamPaths) -> BatchFolders:
-    """Record, per micro-batch, each key's newest row of that batch."""
-    out = BatchFolders(paths.sink)
+# ---------------------------------------------------------------- keyed latest-row tables
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        out.write(latest_per_key(batch, keys, [F.col(order_col).desc()]), batch_id)
-
-    run_available(rows, handle, paths.checkpoint)
-    return out
+def _latest_rows(rows: DataFrame, keys: list[str], order_col: str, paths: StreamPaths) -> DataFrame:
+    """A table of each key's row with the greatest ``order_col`` seen, in whatever batch it came."""
+    table = KeyedTable(rows.sparkSession, paths.sink, keys)
+    newest = lambda df: latest_per_key(df, keys, [F.col(order_col).desc()])
+    run_available(rows, lambda batch, batch_id: table.merge(newest(batch), batch_id, newest), paths.checkpoint)
+    return table.read().select(*rows.columns)
 
 
 def latest_orders(orders: DataFrame, paths: StreamPaths) -> DataFrame:
-    """The keyed order sink: per order_id the row with the greatest created_at seen.
-
-    Batches record their newest rows; reading keeps the newest per key over all
-    batches, so an older arrival in a later batch never replaces a newer row.
-    """
-    log = _latest_rows_log(orders, ["order_id"], "created_at", paths)
-    stored = log.read(orders.sparkSession).drop(BATCH)
-    return latest_per_key(stored, ["order_id"], [F.col("created_at").desc()]).select(*orders.columns)
+    """The keyed order table: per order_id the row with the greatest created_at seen."""
+    return _latest_rows(orders, ["order_id"], "created_at", paths)
 
 
 def employee_snapshot(changes: DataFrame, paths: StreamPaths) -> DataFrame:
     """The current employee table kept from the change stream.
 
-    Each key's change with the greatest version wins whatever batch it came in,
-    so several versions in one batch, repeats and replays all apply in order.
+    Each key's change with the greatest version wins whatever batch it came in.
+    Deleted employees stay in the stored table as their delete row, which keeps
+    an older change that comes later from bringing them back.
     """
-    log = _latest_rows_log(changes, ["id"], ops.VERSION, paths)
-    stored = log.read(changes.sparkSession).drop(BATCH)
-    return ops.snapshot(stored.select(*changes.columns), ["id"])
+    return ops.snapshot(_latest_rows(changes, ["id"], ops.VERSION, paths), ["id"])

@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tierline.sources.tables import conform
+from tierline.sources.tables import conform, read_delivered
 
 
 def parquet_stream(
@@ -23,12 +23,14 @@ def parquet_stream(
     is streamed by watching its folder with a name filter.  Values are
     conformed to the declared schema inside the stream.
     """
-    files = spark.read.parquet(path).inputFiles()
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    delivered = read_delivered(spark, path)
+    reader = spark.readStream.schema(delivered.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    single_file = len(files) == 1 and posixpath.basename(files[0]) == posixpath.basename(path.rstrip("/"))
-    if single_file:
+    # A row's file tells whether ``path`` is a file; without rows the few empty files are listed.
+    row = delivered.select("_metadata.file_path").first()
+    file = row[0] if row else next(iter(delivered.inputFiles()), "")
+    if posixpath.basename(file) == posixpath.basename(path.rstrip("/")):
         folder, name = posixpath.split(path.rstrip("/"))
         stream = reader.option("pathGlobFilter", name).parquet(folder)
     else:
