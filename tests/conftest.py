@@ -14,6 +14,7 @@ RAW_TABLES = [
     "bronze_customers",
     "bronze_products",
     "bronze_orders",
+    "product_deliveries",
     "employee_changes",
     "employee_batches",
     "storage_objects",

@@ -7,11 +7,13 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
 from tierline.operators import changes as ops
 from tierline.plans import employees, jobs
 from tierline.plans.inputs import load
 from tierline.session import work_path
+from tierline.sources import schemas
 from tierline.sources.tables import SchemaMismatch
 from tierline.sources.versioned import ChangeTable, ConstraintViolation
 
@@ -324,3 +326,45 @@ def test_added_column_reaches_the_catalog_entry(spark, small_log):
     assert "email" in named.columns
     assert named.where("email IS NOT NULL").count() == 0
     table.drop_registration()
+
+
+def test_added_column_survives_reopening(spark):
+    rows = spark.createDataFrame([(1, "Ann")], "id long, name string")
+    table = ChangeTable.from_snapshot(spark, rows, work_path(spark, "reopened"), ["id"])
+    name = employees.table_name()
+    table.register(name)
+    table.add_columns([StructField("bonus", DoubleType())])
+    again = ChangeTable.open(spark, name, ["id"])
+    assert [tuple(r) for r in again.snapshot().collect()] == [(1, "Ann", None)]
+    again.append_version(spark.createDataFrame([(2, "Bo", 1.5)], "id long, name string, bonus double"), "WRITE", "insert")
+    assert {tuple(r) for r in ChangeTable.open(spark, name, ["id"]).snapshot().collect()} == {(1, "Ann", None), (2, "Bo", 1.5)}
+
+
+def test_write_that_fails_midway_adds_no_row_and_no_version(spark):
+    table = ChangeTable.from_snapshot(spark, spark.range(3), work_path(spark, "midway"), ["id"])
+    bad = F.when(F.col("id") == 990, F.raise_error(F.lit("bad id"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="bad id"):
+        table.append_version(spark.range(10, 1000, 1, 8).select(bad.cast("long").alias("id")), "WRITE", "insert")
+    assert table.snapshot().count() == 3 and table.last_version() == 1
+
+
+def test_registering_again_fails_if_a_row_breaks_a_constraint(spark):
+    rows = spark.createDataFrame([(1, "Ann", "Sales", -1.0, None)], "id long, name string, dept string, salary double, bonus double")
+    table = ChangeTable.from_snapshot(spark, rows, work_path(spark, "broken"), ["id"])
+    name = employees.table_name()
+    table.register(name)
+    with pytest.raises(ConstraintViolation):
+        employees.reregister(table, name, dict([employees.SALARY_POSITIVE]))
+    assert not spark.catalog.tableExists(name)
+
+
+def test_batches_with_other_columns_are_rejected_and_ids_take_no_line_break(spark):
+    # Made-up arriving rows.
+    batches = spark.createDataFrame([(1, dt.datetime(2025, 7, 1), "12", "Ann", "Sales", 5.0, None)], schemas.EMPLOYEE_BATCHES)
+    assert employees.source_schema_ok(batches)
+    for other in (batches.drop("bonus"), batches.withColumn("grade", F.lit(1))):
+        assert not employees.source_schema_ok(other)
+        verdict = employees.batch_verdicts(employees.aligned(other), False).first()
+        assert not verdict["accepted"] and verdict["reason"] == employees.SCHEMA_MISMATCH
+    broken = batches.withColumn("id", F.lit("12\n"))
+    assert employees.batch_verdicts(broken).first()["reason"] == employees.INVALID_ID

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -13,6 +14,7 @@ from tierline.operators.quality import ExpectationFailed
 from tierline.plans import jobs, refresh
 from tierline.plans.inputs import load, raw_table
 from tierline.session import work_path
+from tierline.sources import schemas
 from tierline.sources.tables import SchemaMismatch
 from tierline.sources.versioned import ChangeTable
 
@@ -59,6 +61,9 @@ def test_refresh_stops_when_a_product_has_no_id(spark, wh, source):
     raw = jobs._raw_retail(spark, source)
     first, rules = refresh.full_refresh(wh, raw)
     assert rules.count() == 9
+    checked = {r["dataset"]: r["checked_rows"] for r in rules.collect()}
+    assert checked["customers"] == raw["bronze_customers"].count()
+    assert checked["products"] == raw["bronze_products"].count()
     before = spark.table(wh.name("silver_products_clean")).count()
     # Made up for the test: one catalog row loses its product id.
     raw["bronze_products"] = raw["bronze_products"].withColumn(
@@ -100,12 +105,13 @@ def test_zorder_narrows_both_columns_per_file(spark, wh, source):
     assert_same_bag(out.collect(), jobs.silver_orders_clean(spark, source).collect())
 
 
-def test_upsert_resumes_after_the_last_committed_batch(spark, source):
+@pytest.mark.parametrize("stop", ["2025-07-01 00:00:00", "2025-06-30 12:00:00"])
+def test_upsert_stopped_at_any_time_of_day_resumes_without_loss(spark, source, stop):
     bronze = load(spark, source, "bronze_orders")
     products = jobs._silver_products(spark, source)
     table = ChangeTable(spark, work_path(spark, "upsert-resume"), ["order_id"])
-    # The job stops after the batches of 2025-06-30; later arrivals come in a second run.
-    refresh.upsert_daily_batches(table, bronze.where(F.col("created_at") < F.lit("2025-07-01").cast("timestamp")), products)
+    # The first run sees the arrivals up to ``stop``; later ones come in a second run.
+    refresh.upsert_daily_batches(table, bronze.where(F.col("created_at") < F.lit(stop).cast("timestamp")), products)
     stopped_at = table.last_version()
     refresh.upsert_daily_batches(table, bronze, products)
     versions = table.history().select("version").collect()
@@ -135,3 +141,49 @@ def test_rule_report_counts_a_missing_product_id_instead_of_failing(spark, sourc
     assert got[("products", "required_product_id")] == (products.count(), 1)
     plain = {(r["dataset"], r["rule"]): r["violations"] for r in jobs.expectation_report(spark, source).collect()}
     assert plain[("products", "required_product_id")] == 0
+
+
+def test_cleansed_table_has_comment_layout_and_rule_counts(spark, wh):
+    # Made-up customers: two valid, one without "@", one from a country not served, one without an email.
+    rows = [
+        (1, "a@x.org", "Ann Lee", "US", dt.date(2025, 10, 3), None),
+        (2, " Customer_7 ", "Bo", "CA", dt.date(2025, 10, 2), None),
+        (3, "nobody", "Cy Fox", "UK", dt.date(2025, 1, 1), None),
+        (4, "d@x.org", None, "DE", dt.date(2024, 12, 31), None),
+        (5, None, "Di Ray Poe", "AU", None, None),
+    ]
+    stored = refresh.store_customers(wh, spark.createDataFrame(rows, schemas.BRONZE_CUSTOMERS))
+    got = {r["customer_id"]: (r["email_normalized"], r["last_name"], r["customer_tenure_days"], r["customer_segment"]) for r in stored.collect()}
+    assert got == {1: ("a@x.org", "Lee", 90, "new"), 2: ("customer_7", None, 91, "active")}
+    counts = spark.table(wh.name("silver_customers_clean_rule_counts")).collect()
+    assert {r["rule"]: (r["checked_rows"], r["violations"]) for r in counts} == {
+        "valid_email": (5, 2), "valid_country": (5, 1), "recent_signup": (5, 1)
+    }
+    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {wh.name('silver_customers_clean')}").collect()}
+    assert props["tierline.clusterBy"] == "country,customer_id"
+    assert props.get("comment") or spark.catalog.getTable(wh.name("silver_customers_clean")).description
+
+
+def test_one_busy_day_is_split_over_files(spark, wh):
+    day = dt.date(2025, 5, 5)
+    orders = spark.range(4000).select(F.col("id").alias("order_id"), F.lit(day).alias("order_date"))
+    wh.publish(orders, "silver_orders_clean")
+    _, total = layout.stored_bytes(spark, wh.location("silver_orders_clean"))
+    refresh.compact(wh, "silver_orders_clean", total // 4)
+    assert layout.stored_bytes(spark, wh.location("silver_orders_clean"))[0] == 4
+
+
+def test_ingest_refuses_a_type_that_could_lose_values(spark, wh, source):
+    raw = raw_table(spark, source, "bronze_orders")
+    with pytest.raises(SchemaMismatch):
+        refresh.ingest(wh, raw.withColumn("quantity", F.col("quantity") + F.lit(0.7)), "bronze_orders")
+
+
+def test_zone_less_times_are_utc_in_any_session(spark, source):
+    first = lambda: load(spark, source, "bronze_orders").agg(F.unix_micros(F.min("created_at"))).first()[0]
+    expected, zone = first(), spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert first() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -19,8 +19,8 @@ def name_piece(full_name: Column, index: int) -> Column:
     return F.get(F.split(full_name, " ", -1), index)
 
 
-# Text that is an optional sign and ASCII digits, after trimming spaces.
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+# Text that is an optional sign and ASCII digits, after trimming spaces (``$`` would allow a final line break).
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def parse_long_id(raw: Column) -> Column:

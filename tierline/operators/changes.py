@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.functions import lit_utc_timestamp
+
 VERSION = "_version"
 COMMIT_TS = "_commit_ts"
 OPERATION = "_operation"
@@ -61,8 +63,7 @@ def check_version(changes: DataFrame, version: int) -> int:
 
 def version_at(changes: DataFrame, timestamp: dt.datetime | str) -> int:
     """The greatest version committed at or before ``timestamp`` (a UTC time)."""
-    ts = F.lit(timestamp).cast("timestamp") if isinstance(timestamp, str) else F.lit(timestamp)
-    row = changes.where(F.col(COMMIT_TS) <= ts).agg(F.max(VERSION).alias("v")).first()
+    row = changes.where(F.col(COMMIT_TS) <= lit_utc_timestamp(timestamp)).agg(F.max(VERSION).alias("v")).first()
     if row["v"] is None:
         raise VersionNotFound(f"no version was committed at or before {timestamp}")
     return int(row["v"])

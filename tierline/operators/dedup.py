@@ -34,11 +34,16 @@ def validity_intervals(df: DataFrame, keys: Sequence[str], version_col: str) ->
 
 def delivery_audit(df: DataFrame, key: str, version_col: str, watched: str) -> DataFrame:
     """Per key delivered in two or more rows: rows, distinct rows, versions, first and
-    last version, and whether ``watched`` took two or more values (NULL being one)."""
+    last version, and whether ``watched`` took two or more values (NULL being one).
+
+    Keys delivered once are left out first, so only repeated rows go through the
+    distinct counts, each of which multiplies its input."""
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select(key)
     all_cols = F.struct(*[F.col(c) for c in df.columns])
     distinct_watched = F.count_distinct(watched) + F.max(F.col(watched).isNull().cast("int"))
     return (
-        df.groupBy(key)
+        df.join(repeated, key, "left_semi")
+        .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct(all_cols).alias("distinct_rows"),
@@ -47,5 +52,4 @@ def delivery_audit(df: DataFrame, key: str, version_col: str, watched: str) -> D
             F.max(version_col).alias("last_created_at"),
             (distinct_watched >= 2).alias("status_changed"),
         )
-        .where(F.col("rows") >= 2)
     )

@@ -2,9 +2,9 @@
 
 A rule is a named boolean predicate over a dataset's output.  A row passes only
 when the predicate is TRUE, so NULL counts as a violation.  Rules are counted
-over every row before any row is dropped.  Counting is a single aggregation, or
-an ``observe`` attached to the write so that no extra pass over the data is
-needed.
+over every row before any row is dropped, in an aggregation of its own: a write
+that samples its input for a clustered layout would show some rows twice to a
+counter attached to it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 WARN = "warn"
@@ -75,21 +75,11 @@ def violation_counts(df: DataFrame, rules: Sequence[Rule], dataset: str) -> Data
     ).select("dataset", "rule", "action", "checked_rows", F.col("violations").cast("bigint"))
 
 
-def observe_violations(df: DataFrame, rules: Sequence[Rule], name: str) -> tuple[DataFrame, Observation]:
-    """Attach rule counting to the plan; counts are filled in by the next action."""
-    observation = Observation(name)
-    observed = df.observe(
-        observation,
-        F.count(F.lit(1)).alias("checked_rows"),
-        *[F.count_if(r.broken()).alias(r.name) for r in rules],
-    )
-    return observed, observation
-
-
-def observation_rows(observation: Observation, rules: Sequence[Rule], dataset: str) -> list[tuple]:
-    """(dataset, rule, action, checked_rows, violations) tuples from a filled observation."""
-    values = observation.get
-    return [(dataset, r.name, r.action, int(values["checked_rows"]), int(values[r.name])) for r in rules]
+def raise_on_counts(counts: Iterable[Row], dataset: str) -> None:
+    """Raise if counts gathered by :func:`violation_counts` show a broken fail rule."""
+    broken = {r["rule"]: r["violations"] for r in counts if r["action"] == FAIL and r["violations"]}
+    if broken:
+        raise ExpectationFailed(f"{dataset}: fail rules violated: {broken}")
 
 
 def raise_on_failures(df: DataFrame, rules: Iterable[Rule], dataset: str) -> None:

@@ -19,8 +19,6 @@ from tierline.session import ensure_checkpoint_dir
 
 # monotonically_increasing_id() keeps the partition index above bit 33.
 _POSITION_BITS = 33
-# Per-slice offset tables up to this many rows are broadcast to the join.
-BROADCAST_ROWS = 1_000_000
 
 
 def row_number_over(
@@ -62,9 +60,9 @@ def row_number_over(
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    # Without groups there is one offset row per slice, a bound known up front;
-    # with groups the table is counted before it is broadcast.
-    if (not partition_by and slices <= BROADCAST_ROWS) or (partition_by and offsets.count() <= BROADCAST_ROWS):
+    # Without groups there is one row of numbers per slice, which is always small
+    # enough to broadcast; with groups Spark chooses the join from measured sizes.
+    if not partition_by:
         offsets = F.broadcast(offsets)
     condition = F.col("_slice") == F.col("_oslice")
     for i, c in enumerate(partition_by):

@@ -20,7 +20,7 @@ from tierline.operators import changes as ops
 from tierline.operators.ranking import row_number_over
 from tierline.sources import schemas
 from tierline.sources.tables import SchemaMismatch
-from tierline.sources.versioned import ChangeTable, set_constraints
+from tierline.sources.versioned import ChangeTable, ConstraintViolation, set_constraints
 from tierline.session import work_path
 
 KEYS = ["id"]
@@ -119,15 +119,25 @@ def clone(table: ChangeTable, version: int, location: str) -> ChangeTable:
 
 # ---------------------------------------------------------------- arriving batches
 
-def _type_name(name: str) -> str:
-    # A timestamp written without a zone reads back as timestamp_ntz; both are instants in UTC here.
-    return "timestamp" if name == "timestamp_ntz" else name
+def source_schema_ok(batches: DataFrame) -> bool:
+    """Whether arriving batches carry exactly the declared columns with their declared types."""
+    return {f.name: f.dataType for f in batches.schema.fields} == {
+        f.name: f.dataType for f in schemas.EMPLOYEE_BATCHES.fields
+    }
 
 
-def source_schema_ok(batches: DataFrame) -> bool:
-    """Whether arriving batches carry every declared column with its declared type."""
-    present = {c: _type_name(t) for c, t in batches.dtypes}
-    return all(present.get(f.name) == f.dataType.simpleString() for f in schemas.EMPLOYEE_BATCHES.fields)
+def aligned(batches: DataFrame) -> DataFrame:
+    """The declared columns of batches that do not match the declared schema.
+
+    Such batches are only reported and rejected, so a missing column or a value
+    of another type reads NULL here instead of stopping the job.
+    """
+    return batches.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in batches.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in schemas.EMPLOYEE_BATCHES.fields
+        ]
+    )
 
 
 def batch_verdicts(batches: DataFrame, schema_ok: bool = True) -> DataFrame:
@@ -290,10 +300,15 @@ def reregister(table: ChangeTable, name: str, constraints: dict[str, str]) -> Ch
 
     The schema, added columns included, is recovered from the files; the
     constraints, which lived in the dropped entry, are given again and re-checked.
+    If a row breaks one, the entry is dropped again and the job fails: a table is
+    never left open to writes without the constraints asked for.
     """
     location = table.location
     table.drop_registration()
     again = ChangeTable(table.spark, location, KEYS)
     again.register(name)
-    set_constraints(again, constraints)
+    broken = {n: bad for n, (_, bad, added) in set_constraints(again, constraints).items() if not added}
+    if broken:
+        again.drop_registration()
+        raise ConstraintViolation(f"stored rows break constraints {broken}; {name} was not registered")
     return again

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.sources import schemas
-from tierline.sources.tables import read_declared
+from tierline.sources.tables import read_declared, read_delivered
 
 _DECLARED = {
     "bronze_customers": schemas.BRONZE_CUSTOMERS,
     "bronze_products": schemas.BRONZE_PRODUCTS,
     "bronze_orders": schemas.BRONZE_ORDERS,
+    "product_deliveries": schemas.PRODUCT_DELIVERIES,
     "employee_changes": schemas.EMPLOYEE_CHANGES,
     "employee_batches": schemas.EMPLOYEE_BATCHES,
     "storage_objects": schemas.STORAGE_OBJECTS,
@@ -29,4 +30,4 @@ def load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` as delivered, without conforming it."""
-    return spark.read.parquet(table_path(source_dir, name))
+    return read_delivered(spark, table_path(source_dir, name))

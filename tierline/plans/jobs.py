@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tierline.operators import files
 from tierline.operators import changes as ops
 from tierline.functions import lit_utc_timestamp
-from tierline.plans import audits, employees, gold, marts, refresh, silver
+from tierline.plans import audits, employees, gold, marts, order_history, refresh, silver
 from tierline.plans.inputs import load, raw_table, table_path
 from tierline.sources import schemas
 from tierline.streaming import pipelines
@@ -35,31 +35,48 @@ def _silver_orders(spark: SparkSession, source_dir: str, products: DataFrame | N
     return silver.silver_orders_clean(load(spark, source_dir, "bronze_orders"), products)
 
 
+def _customer_summary(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
+    customers = silver.silver_customers_clean(load(spark, source_dir, "bronze_customers"), as_of)
+    return gold.gold_customer_summary(customers, _silver_orders(spark, source_dir), as_of)
+
+
+def _warehouse(spark: SparkSession) -> refresh.Warehouse:
+    return refresh.Warehouse(spark)
+
+
 def silver_customers_clean(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
-    return silver.silver_customers_clean(load(spark, source_dir, "bronze_customers"), as_of)
+    """Store the cleansed customers and their rule counts; the table read back."""
+    return refresh.store_customers(_warehouse(spark), load(spark, source_dir, "bronze_customers"), as_of)
 
 
 def silver_products_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_products(spark, source_dir)
+    """Store the cleansed catalog and its rule counts; the table read back."""
+    return refresh.store_products(_warehouse(spark), load(spark, source_dir, "bronze_products"))
 
 
 def silver_orders_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver_orders(spark, source_dir)
+    """Store the cleansed, priced orders and their rule counts; the table read back."""
+    return refresh.store_orders(
+        _warehouse(spark), load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir)
+    )
 
 
 def gold_customer_summary(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
-    return gold.gold_customer_summary(
-        silver_customers_clean(spark, source_dir, as_of), _silver_orders(spark, source_dir), as_of
-    )
+    """Store the customer summary; the table read back."""
+    return _warehouse(spark).publish(_customer_summary(spark, source_dir, as_of), "gold_customer_summary")
 
 
 def gold_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.gold_daily_sales(_silver_orders(spark, source_dir))
+    """Store the daily sales mart; the table read back, in date order."""
+    daily = gold.daily_sales(_silver_orders(spark, source_dir))
+    return _warehouse(spark).publish(daily, "gold_daily_sales").orderBy("order_date")
 
 
 def gold_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the product performance mart; the table read back."""
     products = _silver_products(spark, source_dir)
-    return gold.gold_product_performance(_silver_orders(spark, source_dir, products), products)
+    performance = gold.gold_product_performance(_silver_orders(spark, source_dir, products), products)
+    return _warehouse(spark).publish(performance, "gold_product_performance")
 
 
 def expectation_report(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
@@ -92,7 +109,7 @@ def category_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_status_counts(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
-    return marts.customer_status_counts(gold_customer_summary(spark, source_dir, as_of))
+    return marts.customer_status_counts(_customer_summary(spark, source_dir, as_of))
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
@@ -147,7 +164,10 @@ def customer_change_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audits.orders_quarantine(load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir))
+    """Store the silver orders and, next to them, the rows their rules removed; the latter read back."""
+    wh, bronze, products = _warehouse(spark), load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir)
+    refresh.store_orders(wh, bronze, products)
+    return wh.publish(audits.orders_quarantine(bronze, products), "orders_quarantine")
 
 
 def customer_quality_flags(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
@@ -174,6 +194,37 @@ def customer_signup_cohorts(spark: SparkSession, source_dir: str, as_of: dt.date
     return marts.customer_signup_cohorts(silver.silver_customers_clean(latest, as_of), _silver_orders(spark, source_dir))
 
 
+# ---------------------------------------------------------------- orders over time
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order at the catalog price in force on its order date."""
+    return order_history.orders_at_placed_price(
+        load(spark, source_dir, "bronze_orders"), load(spark, source_dir, "product_deliveries")
+    )
+
+
+def monthly_repricing_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_history.monthly_repricing_effect(
+        _silver_orders(spark, source_dir), load(spark, source_dir, "product_deliveries")
+    )
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_history.status_transitions(load(spark, source_dir, "bronze_orders"))
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_history.month_close_restatement(
+        load(spark, source_dir, "bronze_orders"), _silver_products(spark, source_dir)
+    )
+
+
+def mart_revenue_reconciliation(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    return order_history.revenue_reconciliation(
+        _silver_orders(spark, source_dir), load(spark, source_dir, "bronze_customers"), as_of
+    )
+
+
 # ---------------------------------------------------------------- file audits
 
 def _files(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -273,8 +324,9 @@ def employee_clone(spark: SparkSession, source_dir: str, version: int = 40, loca
 
 def _batches(spark: SparkSession, source_dir: str) -> tuple[DataFrame, bool]:
     """Arriving batches under the declared schema, and whether the delivered schema matched it."""
-    schema_ok = employees.source_schema_ok(raw_table(spark, source_dir, "employee_batches"))
-    return (load(spark, source_dir, "employee_batches") if schema_ok else raw_table(spark, source_dir, "employee_batches")), schema_ok
+    delivered = raw_table(spark, source_dir, "employee_batches")
+    schema_ok = employees.source_schema_ok(delivered)
+    return (delivered if schema_ok else employees.aligned(delivered)), schema_ok
 
 
 def employees_guarded_append(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,10 +377,6 @@ def reregister_external_table(spark: SparkSession, source_dir: str, location: st
 
 # ---------------------------------------------------------------- stored tables
 
-def _warehouse(spark: SparkSession) -> refresh.Warehouse:
-    return refresh.Warehouse(spark)
-
-
 def ingest_bronze_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.ingest(_warehouse(spark), raw_table(spark, source_dir, "bronze_customers"), "bronze_customers")
 

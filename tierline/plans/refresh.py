@@ -20,7 +20,7 @@ from tierline.functions import lit_utc_timestamp, ratio_money
 from tierline.operators import changes as ops
 from tierline.operators import layout
 from tierline.operators.dedup import latest_per_key
-from tierline.operators.quality import keep_passing, observation_rows, observe_violations, raise_on_failures
+from tierline.operators.quality import DROP, Rule, keep_passing, raise_on_counts, rules_with, violation_counts
 from tierline.plans import gold, silver
 from tierline.session import shared_dir
 from tierline.sources import schemas
@@ -29,22 +29,31 @@ from tierline.sources.versioned import ChangeTable
 
 DATABASE = "retail"
 
-BRONZE_COMMENTS = {
+COMMENTS = {
     "bronze_customers": "Raw customer extract as delivered, under the declared schema.",
     "bronze_products": "Raw product catalog as delivered, under the declared schema.",
     "bronze_orders": "Raw order feed as delivered, every arrival kept, under the declared schema.",
+    "silver_customers_clean": "Customers with a valid email and country, with name parts, tenure and segment.",
+    "silver_products_clean": "Catalog entries with a positive price, with price band, estimated cost and margin.",
+    "silver_orders_clean": "Orders with a valid quantity and status, priced from the cleansed catalog.",
+    "orders_quarantine": "Orders kept out of the silver table, with the rules they broke.",
+    "gold_customer_summary": "Lifetime value, order counts, recency and churn status of each silver customer row.",
+    "gold_daily_sales": "Completed-order sales per day with running totals and a seven-row moving average.",
+    "gold_product_performance": "Revenue, profit, buyers and ranks of each sold product.",
 }
-# Clustering keys each stored table is laid out by.
+# Clustering keys each stored table is laid out by.  A row key follows each key of
+# few values, so that one popular country, category or date still splits over files.
 CLUSTER_BY = {
     "bronze_customers": ["customer_id"],
     "bronze_products": ["product_id"],
     "bronze_orders": ["order_id"],
-    "silver_customers_clean": ["customer_id"],
-    "silver_products_clean": ["product_id"],
-    "silver_orders_clean": ["order_date"],
-    "gold_customer_summary": ["customer_id"],
-    "gold_daily_sales": ["order_date"],
-    "gold_product_performance": ["product_id"],
+    "silver_customers_clean": ["country", "customer_id"],
+    "silver_products_clean": ["category", "product_id"],
+    "silver_orders_clean": ["order_date", "order_id"],
+    "orders_quarantine": ["order_date", "order_id"],
+    "gold_customer_summary": ["customer_segment", "customer_id"],
+    "gold_daily_sales": ["order_year", "order_month", "order_date"],
+    "gold_product_performance": ["category", "product_id"],
 }
 BRONZE_SCHEMAS = {
     "bronze_customers": schemas.BRONZE_CUSTOMERS,
@@ -68,8 +77,9 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def publish(self, df: DataFrame, table: str, comment: str | None = None) -> DataFrame:
-        publish_table(self.spark, df, self.name(table), self.root, comment, CLUSTER_BY.get(table, ()))
+    def publish(self, df: DataFrame, table: str) -> DataFrame:
+        """Store ``df`` as ``table`` with its comment and layout; the table read back."""
+        publish_table(self.spark, df, self.name(table), self.root, COMMENTS.get(table), CLUSTER_BY.get(table, ()))
         return self.spark.table(self.name(table))
 
     def location(self, table: str) -> str:
@@ -82,10 +92,44 @@ class Warehouse:
 def ingest(wh: Warehouse, raw: DataFrame, table: str) -> DataFrame:
     """Store ``raw`` as bronze table ``table`` under its declared schema, every row kept.
 
-    A missing column fails at once; a value that cannot take its declared type
-    fails the write (ANSI casts), and the previous content stays published.
+    A missing column, or one whose type could lose values, fails before anything
+    is written, and the previous content stays published.
     """
-    return wh.publish(conform(raw, BRONZE_SCHEMAS[table]), table, BRONZE_COMMENTS[table])
+    return wh.publish(conform(raw, BRONZE_SCHEMAS[table]), table)
+
+
+# ---------------------------------------------------------------- silver
+
+RULE_COUNTS = "dataset string, rule string, action string, checked_rows bigint, violations bigint"
+
+
+def store_cleansed(wh: Warehouse, table: str, derived: DataFrame, rules: Sequence[Rule], dataset: str) -> DataFrame:
+    """Store the rows of ``derived`` that pass the drop rules as ``table``; the table read back.
+
+    The rules are counted over all rows first.  A broken fail rule stops the job
+    before anything is written; otherwise the counts are stored next to the
+    table as ``<table>_rule_counts``.
+    """
+    counts = violation_counts(derived, rules, dataset).collect()  # one row per rule
+    raise_on_counts(counts, dataset)
+    stored = wh.publish(keep_passing(derived, rules), table)
+    wh.publish(wh.spark.createDataFrame(counts, RULE_COUNTS), f"{table}_rule_counts")
+    return stored
+
+
+def store_customers(wh: Warehouse, bronze_customers: DataFrame, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    derived = silver.derive_customers(bronze_customers, as_of)
+    return store_cleansed(wh, "silver_customers_clean", derived, silver.customer_rules(as_of), "customers")
+
+
+def store_products(wh: Warehouse, bronze_products: DataFrame) -> DataFrame:
+    derived = silver.derive_products(bronze_products)
+    return store_cleansed(wh, "silver_products_clean", derived, silver.product_rules(), "products")
+
+
+def store_orders(wh: Warehouse, bronze_orders: DataFrame, clean_products: DataFrame) -> DataFrame:
+    priced = silver.price_orders(bronze_orders, clean_products)
+    return store_cleansed(wh, "silver_orders_clean", priced, silver.order_rules(), "orders")
 
 
 # ---------------------------------------------------------------- the full refresh
@@ -93,7 +137,6 @@ def ingest(wh: Warehouse, raw: DataFrame, table: str) -> DataFrame:
 REFRESH_RESULT = StructType(
     [StructField("dataset", StringType()), StructField("layer", StringType()), StructField("rows_written", LongType())]
 )
-RULES_RESULT = "dataset string, rule string, action string, checked_rows bigint, violations bigint"
 
 
 def full_refresh(
@@ -102,47 +145,25 @@ def full_refresh(
     """Write the nine tables in dependency order; (rows written per table, rule counts).
 
     Silver steps read the bronze tables just written, gold steps the silver
-    ones.  Rule counts are gathered by observations on the writes themselves,
-    so no extra pass is made.  The product fail rule is checked before
-    anything that depends on the catalog is written.
+    ones.  The product fail rule is checked before anything that depends on
+    the catalog is written.
     """
-    spark = wh.spark
-    counts: list[tuple[str, str, int]] = []
-    rule_rows: list[tuple] = []
-
-    def written(table: str, df: DataFrame) -> DataFrame:
-        counts.append((table, table.split("_")[0], df.count()))
-        return df
-
-    for table in ("bronze_customers", "bronze_products", "bronze_orders"):
-        written(table, ingest(wh, raw[table], table))
-    bronze = {t: spark.table(wh.name(t)) for t in ("bronze_customers", "bronze_products", "bronze_orders")}
-
-    customers, c_obs = observe_violations(
-        silver.derive_customers(bronze["bronze_customers"], as_of), silver.customer_rules(as_of), "customers"
-    )
-    written("silver_customers_clean", wh.publish(keep_passing(customers, silver.customer_rules(as_of)), "silver_customers_clean"))
-    rule_rows += observation_rows(c_obs, silver.customer_rules(as_of), "customers")
-
-    derived_products = silver.derive_products(bronze["bronze_products"])
-    raise_on_failures(derived_products, silver.product_rules(), "products")
-    products, p_obs = observe_violations(derived_products, silver.product_rules(), "products")
-    written("silver_products_clean", wh.publish(keep_passing(products, silver.product_rules()), "silver_products_clean"))
-    rule_rows += observation_rows(p_obs, silver.product_rules(), "products")
-
-    clean_products = spark.table(wh.name("silver_products_clean"))
-    priced, o_obs = observe_violations(
-        silver.price_orders(bronze["bronze_orders"], clean_products), silver.order_rules(), "orders"
-    )
-    written("silver_orders_clean", wh.publish(keep_passing(priced, silver.order_rules()), "silver_orders_clean"))
-    rule_rows += observation_rows(o_obs, silver.order_rules(), "orders")
-
-    s_customers = spark.table(wh.name("silver_customers_clean"))
-    s_orders = spark.table(wh.name("silver_orders_clean"))
-    written("gold_customer_summary", wh.publish(gold.gold_customer_summary(s_customers, s_orders, as_of), "gold_customer_summary"))
-    written("gold_daily_sales", wh.publish(gold.daily_sales(s_orders), "gold_daily_sales"))
-    written("gold_product_performance", wh.publish(gold.gold_product_performance(s_orders, clean_products), "gold_product_performance"))
-    return spark.createDataFrame(counts, REFRESH_RESULT), spark.createDataFrame(rule_rows, RULES_RESULT)
+    bronze = {t: ingest(wh, raw[t], t) for t in ("bronze_customers", "bronze_products", "bronze_orders")}
+    customers = store_customers(wh, bronze["bronze_customers"], as_of)
+    products = store_products(wh, bronze["bronze_products"])
+    orders = store_orders(wh, bronze["bronze_orders"], products)
+    written = bronze | {
+        "silver_customers_clean": customers,
+        "silver_products_clean": products,
+        "silver_orders_clean": orders,
+        "gold_customer_summary": wh.publish(gold.gold_customer_summary(customers, orders, as_of), "gold_customer_summary"),
+        "gold_daily_sales": wh.publish(gold.daily_sales(orders), "gold_daily_sales"),
+        "gold_product_performance": wh.publish(gold.gold_product_performance(orders, products), "gold_product_performance"),
+    }
+    counts = [(name, name.split("_")[0], table.count()) for name, table in written.items()]
+    silver_tables = [name for name in written if name.startswith("silver")]
+    rules = [r for name in silver_tables for r in wh.spark.table(wh.name(f"{name}_rule_counts")).collect()]
+    return wh.spark.createDataFrame(counts, REFRESH_RESULT), wh.spark.createDataFrame(rules, RULE_COUNTS)
 
 
 # ---------------------------------------------------------------- layout rewrites
@@ -184,7 +205,6 @@ DAILY_COLUMNS = [
     "order_date", "total_orders", "total_revenue", "avg_order_value", "total_units_sold",
     "unique_customers", "unique_products",
 ]
-BROADCAST_DATES = 100_000
 
 
 def refresh_daily_sales(
@@ -199,17 +219,16 @@ def refresh_daily_sales(
     """
     spark = wh.spark
     touched = silver.completed_orders(arrived_silver_orders).select("order_date").distinct()
-    n_touched = touched.count()
-    if n_touched == 0:
+    dates = sorted(r[0] for r in touched.collect())  # calendar dates: a few hundred a year
+    if not dates:
         return spark.table(wh.name(table))
-    earliest = touched.agg(F.min("order_date")).first()[0]
-    # One row per calendar date: bounded by the calendar, so it can be broadcast.
-    dates = F.broadcast(touched) if n_touched <= BROADCAST_DATES else touched
+    earliest = dates[0]
     stored = spark.table(wh.name(table)).persist()
+    # The dates reach the scan of the orders as a filter, so other dates' files are skipped.
     recomputed = gold.daily_aggregates(
-        silver.completed_orders(all_silver_orders).join(dates, "order_date", "left_semi")
+        silver.completed_orders(all_silver_orders).where(F.col("order_date").isin(dates))
     )
-    kept = stored.select(*DAILY_COLUMNS).join(dates, "order_date", "left_anti")
+    kept = stored.select(*DAILY_COLUMNS).where(~F.col("order_date").isin(dates))
     tail = kept.where(F.col("order_date") >= F.lit(earliest)).unionByName(recomputed).withColumn("_tail", F.lit(True))
     head = stored.where(F.col("order_date") < F.lit(earliest))
     seed_rows = head.orderBy(F.col("order_date").desc()).limit(6)  # the moving average looks back six rows
@@ -246,71 +265,71 @@ def refresh_daily_sales(
 
 # ---------------------------------------------------------------- daily-batch upsert
 
+# Table versions left for one arrival day: a run that stops during a day is
+# followed by another that commits the rest of that day as its next version.
+VERSIONS_PER_DAY = 1000
+DAY_MICROS = 86_400_000_000
+
+
 def _latest_per_order_and_day(bronze_orders: DataFrame) -> DataFrame:
-    day = F.to_date(F.col("created_at"))
-    with_day = bronze_orders.withColumn("_batch", F.datediff(day, F.lit(dt.date(1970, 1, 1))).cast("bigint"))
-    return latest_per_key(with_day, ["order_id", "_batch"], [F.col("created_at").desc()])
+    day = F.floor(F.unix_micros("created_at") / F.lit(DAY_MICROS)).cast("bigint")
+    return latest_per_key(bronze_orders.withColumn("_day", day), ["order_id", "_day"], [F.col("created_at").desc()])
 
 
 def upsert_daily_batches(
     table: ChangeTable, bronze_orders: DataFrame, clean_products: DataFrame, stamp: dt.datetime | None = None
 ) -> ChangeTable:
-    """Merge arrivals into a keyed silver order table, one batch per arrival day.
+    """Merge arrivals into a keyed silver order table, one batch per arrival day (UTC).
 
-    Batch number = days since 1970 of ``created_at`` (UTC), so the table's last
-    version records the last committed batch and a rerun resumes after it.  In
-    each batch the latest row of an order wins; if it survives cleansing it
+    In each batch the latest row of an order wins; if it survives cleansing it
     replaces the order's row (insert or update), otherwise the order is
     removed (delete).  All pending batches are computed in one distributed
     pass and committed by one write, one version per batch.
+
+    The last version tells the last committed day.  A rerun takes that day up
+    again, because more of it may have arrived since, and commits only what
+    differs from the stored rows.
     """
-    last_done = table.last_version()
-    arrivals = bronze_orders if last_done is None else bronze_orders.where(
-        F.col("created_at") >= F.lit(dt.datetime(1970, 1, 1) + dt.timedelta(days=last_done + 1))
-    )
-    latest = _latest_per_order_and_day(arrivals)
-    survivors = silver.silver_orders_clean(latest, clean_products, carry=["_batch"])
-    events = latest.select("order_id", "_batch").join(
-        survivors.withColumn("_survives", F.lit(True)), ["order_id", "_batch"], "left"
-    )
+    last = table.last_version()
+    arrivals = bronze_orders
+    if last is not None:
+        last_day = last // VERSIONS_PER_DAY
+        arrivals = bronze_orders.where(F.col("created_at") >= F.timestamp_micros(F.lit(last_day * DAY_MICROS)))
+    priced = silver.price_orders(_latest_per_order_and_day(arrivals), clean_products, carry=["_day"], how="left")
     values = [c for c in silver.ORDER_COLUMNS if c != "order_id"]
     row = F.struct(*[F.col(c) for c in values])
-    per_order = Window.partitionBy("order_id").orderBy("_batch")
-    earlier = per_order.rowsBetween(Window.unboundedPreceding, -1)
-    current = None
-    if last_done is not None:
-        current = table.snapshot().select("order_id", F.struct(*[F.col(c) for c in values]).alias("_cur"))
-        events = events.join(current, "order_id", "left")
+    survives = F.col("unit_price").isNotNull()  # no price: no cleansed product
+    for rule in rules_with(silver.order_rules(), DROP):
+        survives = survives & rule.passes()
+    events = priced.select("order_id", "_day", F.when(survives, row).alias("_row"))
+    if last is None:
+        events = events.withColumn("_stored", F.lit(None).cast(events.schema["_row"].dataType))
     else:
-        row_type = survivors.select(row.alias("r")).schema["r"].dataType
-        events = events.withColumn("_cur", F.lit(None).cast(row_type))
-    events = events.withColumn("_row", F.when(F.col("_survives"), row))
-    prev_row = F.last("_row").over(earlier)
-    prev_survived = F.last(F.coalesce(F.col("_survives"), F.lit(False))).over(earlier)
-    had = F.coalesce(prev_survived, F.col("_cur").isNotNull())
-    before = F.coalesce(F.when(prev_survived.isNotNull(), prev_row), F.col("_cur"))
+        events = events.join(table.snapshot().select("order_id", row.alias("_stored")), "order_id", "left")
+    per_order = Window.partitionBy("order_id").orderBy("_day")
+    # What the table holds before the batch: the order's row of the batch before, else the stored one.
+    is_first = F.row_number().over(per_order) == 1
+    before = F.when(is_first, F.col("_stored")).otherwise(F.lag("_row").over(per_order))
     change = (
-        F.when(F.col("_survives") & ~had, F.lit(ops.INSERT))
-        .when(F.col("_survives"), F.lit(ops.UPDATE))
-        .when(had, F.lit(ops.DELETE))
+        F.when(F.col("_row").eqNullSafe(F.col("_before")), None)
+        .when(F.col("_row").isNull(), F.lit(ops.DELETE))
+        .when(F.col("_before").isNull(), F.lit(ops.INSERT))
+        .otherwise(F.lit(ops.UPDATE))
     )
-    staged = events.select(
-        "order_id",
-        "_batch",
-        change.alias(ops.CHANGE_TYPE),
-        F.when(F.col("_survives"), F.col("_row")).otherwise(before).alias("_v"),
+    staged = events.withColumn("_before", before).select(
+        "order_id", "_day", change.alias(ops.CHANGE_TYPE), F.coalesce("_row", "_before").alias("_v")
     ).where(F.col(ops.CHANGE_TYPE).isNotNull())
-    start = stamp or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    version = F.col("_day") * VERSIONS_PER_DAY
+    if last is not None:
+        version = F.when(F.col("_day") == last_day, F.lit(last + 1)).otherwise(version)
+    start = stamp or dt.datetime.now(dt.timezone.utc)
     rows = staged.select(
         "order_id",
         *[F.col(f"_v.{c}").alias(c) for c in values],
-        F.col("_batch").alias(ops.VERSION),
-        F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("_batch")).alias(ops.COMMIT_TS),
+        version.cast("bigint").alias(ops.VERSION),
+        F.timestamp_micros(F.unix_micros(lit_utc_timestamp(start)) + F.col("_day")).alias(ops.COMMIT_TS),
         F.lit("MERGE").alias(ops.OPERATION),
         ops.CHANGE_TYPE,
     )
-    first = arrivals.agg(F.min(F.datediff(F.to_date("created_at"), F.lit(dt.date(1970, 1, 1))))).first()[0]
-    if first is None:
-        return table
-    table.append_versions(rows, int(first))
+    table.append_versions(rows, 0 if last is None else last + 1)
     return table

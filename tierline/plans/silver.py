@@ -23,14 +23,6 @@ VALID_COUNTRIES = ["US", "CA", "UK", "AU"]
 # Order statuses a silver order row may carry, exactly as written.
 VALID_STATUSES = ["completed", "pending", "cancelled"]
 
-CUSTOMER_COLUMNS = [
-    "customer_id", "email_normalized", "first_name", "last_name", "country",
-    "signup_date", "customer_tenure_days", "customer_segment", "created_at",
-]
-PRODUCT_COLUMNS = [
-    "product_id", "product_name_clean", "category", "tier", "price", "price_tier_flag",
-    "estimated_cost", "estimated_margin", "margin_percent", "created_at",
-]
 ORDER_COLUMNS = [
     "order_id", "customer_id", "product_id", "product_name", "category", "quantity",
     "unit_price", "order_amount", "order_date", "order_year", "order_month",
@@ -124,11 +116,13 @@ def order_rules() -> list[Rule]:
     ]
 
 
-def price_orders(bronze_orders: DataFrame, clean_products: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def price_orders(
+    bronze_orders: DataFrame, clean_products: DataFrame, carry: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
     """Order rows paired with their cleansed product, with the silver columns derived.
 
     Rows whose product is unknown, NULL or was dropped from the catalog vanish
-    here.  The catalog is the small side: Spark broadcasts it when its size
+    here; with ``how="left"`` they stay, without a ``unit_price``.  The catalog is the small side: Spark broadcasts it when its size
     estimate is below the broadcast threshold and otherwise shuffles both sides,
     with adaptive execution splitting the partitions of popular products.
     """
@@ -138,7 +132,7 @@ def price_orders(bronze_orders: DataFrame, clean_products: DataFrame, carry: Seq
         "category",
         F.col("price").alias("unit_price"),
     )
-    o = bronze_orders.join(products, "product_id", "inner")
+    o = bronze_orders.join(products, "product_id", how)
     return o.select(
         "order_id",
         "customer_id",

@@ -49,11 +49,11 @@ BRONZE_PRODUCTS = schema_of(
     "product_id bigint, product_name string, category string, tier string, "
     "price decimal(10,2), created_at timestamp"
 )
+PRODUCT_DELIVERIES = BRONZE_PRODUCTS
 BRONZE_ORDERS = schema_of(
     "order_id bigint, customer_id bigint, product_id bigint, quantity int, "
     "order_date date, status string, created_at timestamp"
 )
-EMPLOYEE = schema_of("id bigint, name string, dept string, salary double, bonus double")
 EMPLOYEE_CHANGES = schema_of(
     "id bigint, name string, dept string, salary double, bonus double, _version bigint, "
     "_commit_ts timestamp, _operation string, _change_type string"

@@ -14,29 +14,80 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 
 class SchemaMismatch(ValueError):
     """A source does not provide the declared columns or types."""
 
 
-def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the Parquet data of table ``name`` kept as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# Integer types by width, with the decimal digits each needs to hold any value.
+_INTEGER_DIGITS = {ByteType: 3, ShortType: 5, IntegerType: 10, LongType: 19}
+
+
+def widens(source: DataType, target: DataType) -> bool:
+    """Whether every value of ``source`` converts to ``target`` without loss."""
+    src, dst = type(source), type(target)
+    if src in _INTEGER_DIGITS:
+        if dst in _INTEGER_DIGITS:
+            return _INTEGER_DIGITS[src] <= _INTEGER_DIGITS[dst]
+        if dst is DecimalType:
+            return target.precision - target.scale >= _INTEGER_DIGITS[src]
+        # A double holds every integer up to 2**53; wider longs would round.
+        return (dst is DoubleType and src is not LongType) or (dst is FloatType and src in (ByteType, ShortType))
+    if src is FloatType:
+        return dst is DoubleType
+    if src is DecimalType and dst is DecimalType:
+        return target.scale >= source.scale and target.precision - target.scale >= source.precision - source.scale
+    return False
+
+
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet at ``path`` as it was delivered; timestamps written without a zone are UTC.
+
+    Such timestamps are declared as instants to the reader itself, because a
+    cast afterwards would read them in the session's time zone.
+    """
+    df = spark.read.parquet(path)
+    if not any(isinstance(f.dataType, TimestampNTZType) for f in df.schema.fields):
+        return df
+    instants = [
+        StructField(f.name, TimestampType() if isinstance(f.dataType, TimestampNTZType) else f.dataType, True)
+        for f in df.schema.fields
+    ]
+    return spark.read.schema(StructType(instants)).parquet(path)
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns, by name, cast to the declared types.
+    """Select the declared columns, by name, in the declared types.
 
-    A missing column raises :class:`SchemaMismatch` at once.  Casts run under
-    ANSI rules, so a value that cannot take its declared type fails the job
-    instead of turning into NULL.
+    A missing column, or one whose type could lose values on the way to the
+    declared type, raises :class:`SchemaMismatch` before anything is read.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise SchemaMismatch(f"missing declared columns: {missing}")
+    wrong = [
+        f"{f.name} is {present[f.name].simpleString()}, declared {f.dataType.simpleString()}"
+        for f in schema.fields
+        if present[f.name] != f.dataType and not widens(present[f.name], f.dataType)
+    ]
+    if wrong:
+        raise SchemaMismatch(f"columns of another type: {wrong}")
     return df.select(
         *[
             (F.col(f.name) if present[f.name] == f.dataType else F.col(f.name).cast(f.dataType)).alias(f.name)
@@ -47,7 +98,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read Parquet at ``path`` and conform it to a declared schema."""
-    return conform(spark.read.parquet(path), schema)
+    return conform(read_delivered(spark, path), schema)
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], num_partitions: int | None = None) -> DataFrame:
