@@ -201,7 +201,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", siz
     pairs = apart.join(grouped.drop("head"), "entry").where((F.col("a_component") != F.col("component")) & _may_link(percent, "a_", ""))
     pairs = stored(pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct(), "pairs-left")
     more = stored(_linked(pairs, members, percent), "more-links")
-    group = components(links.union(more))
+    group = components(group.toDF("a", "b").union(more))
 
     ids = rows.select("key", F.xxhash64("text").alias("id"))
     own = ids.groupBy("id").agg(F.min("key").alias("key")).join(group, "id", "left")
