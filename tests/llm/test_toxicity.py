@@ -29,6 +29,19 @@ def test_unseen_endings_are_recognised():
     assert np.mean((model.scores(texts) >= 0.5) == labels) > 0.95
 
 
+def test_few_toxic_labels_suffice(spark, monkeypatch):
+    """One in twenty labels is toxic, and only a part of the labelled texts may train."""
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 400)
+    texts, labels = made_up(4000, 4)
+    take = np.flatnonzero((labels == 0) | (np.arange(4000) % 40 == 1))
+    rows = list(zip(take.tolist(), texts.take(pa.array(take)).to_pylist(), labels[take].tolist(), strict=True))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    texts, labels = made_up(300, 5)
+    found = model.scores(texts) >= 0.5
+    assert found[labels == 1].mean() > 0.5 and found[labels == 0].mean() < 0.05
+
+
 def test_odd_texts_and_labels():
     texts = pa.array([None, "", " !! ", "x", "word " * 100_000])
     for labels in (np.zeros(0, int), np.zeros(5, int), np.ones(5, int), np.array([0, 1, 0, 1, 0])):

@@ -24,12 +24,15 @@ GRAM_SIZES = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 PASSAGE_WORDS = 12
-#: At most so many labelled documents train the classifier, the lowest by hash.
+#: At most so many labelled documents train the classifier, half of them toxic if there are enough.
 TRAINING_DOCUMENTS = 4000
 STEPS = 100
 #: In the first steps all passages of a toxic document count as toxic.
 WARM_STEPS = 30
+#: N-grams of fewer passages count only if they are far more frequent in toxic documents.
 RARE_PASSAGES = 30
+#: With fewer toxic training documents, slope and bias are fitted on all of them.
+FEW_TOXIC = 200
 SCALE = 32.0
 RATE = 0.1
 DECAY = 5e-6
@@ -148,11 +151,21 @@ class Classifier:
 
 
 def train(texts: pa.Array, labels: np.ndarray) -> Classifier:
-    """Fit vectors and softmax on four fifths of the labelled texts, slope and bias on the rest."""
-    held = np.arange(len(labels)) % 5 == 0
-    model = _fit(texts.filter(pa.array(~held)), labels[~held])
-    x, y = model.evidence(texts.filter(pa.array(held))), labels[held]
-    x, y = x[np.isfinite(x)], y[np.isfinite(x)]
+    """Fit vectors and softmax on four fifths of the labelled texts, slope and bias on the rest.
+
+    A fifth of few toxic texts tells too little, so then each fifth is held out in
+    turn, and vectors and softmax are fitted on all texts.
+    """
+    fifth = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels != 1)) % 5
+    few = np.sum(labels == 1) < FEW_TOXIC
+    x = np.full(len(labels), -np.inf)
+    for i in range(5 if few else 1):
+        held = fifth == i
+        model = _fit(texts.filter(pa.array(~held)), labels[~held])
+        x[held] = model.evidence(texts.filter(pa.array(held)))
+    if few:
+        model = _fit(texts, labels)
+    x, y = x[np.isfinite(x)], labels[np.isfinite(x)]
     if len(set(y.tolist())) < 2 or x.std() == 0:
         return model
     center, spread = x.mean(), x.std()
@@ -183,15 +196,19 @@ def _fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Classifier:
     bias = float(np.log(share / (1 - share)))
     sizes = np.diff(found.first_gram)
     owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    # N-grams that few passages have tell nothing about other texts.
+    toxic = labels[found.document] == 1
+    # N-grams that few passages have tell little about other texts, unless toxic texts share them.
     spread = np.bincount(found.gram, np.bincount(found.word, minlength=len(sizes))[owner], BUCKETS)
-    common = spread >= RARE_PASSAGES
+    in_toxic = np.bincount(found.word, toxic[found.passage], len(sizes))
+    in_toxic = np.bincount(found.gram, in_toxic[owner], BUCKETS)
+    expected = spread * toxic.mean()
+    telling = (in_toxic >= 3) & (in_toxic - expected > 4 * np.sqrt(expected))
+    common = (spread >= RARE_PASSAGES) | telling
     vectors[~common] = 0
     kept = common[found.gram]
     owner, gram = owner[kept].astype(np.int64), found.gram[kept].astype(np.int64)
     del kept
     found.gram = found.gram[:0]
-    toxic = labels[found.document] == 1
     moments = [np.zeros_like(vectors), np.zeros_like(vectors), np.zeros_like(softmax), np.zeros_like(softmax)]
     for step in range(1, STEPS + 1):
         # Averages and softmax are linear, so each n-gram's share of the logit is one number.
@@ -216,16 +233,31 @@ def _fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Classifier:
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Classifier:
     """Train on at most ``TRAINING_DOCUMENTS`` rows of ``docs`` that ``labels`` marks 0 or 1.
 
-    Rows are taken by the hash of their key, so equal inputs give equal models.
-    A key with several labels counts as toxic if one of them says so.
+    Toxic and harmless rows are taken separately, so that rare toxic ones are not
+    lost; the scores still follow the share of toxic labels.  Rows are taken by the
+    hash of their key, so equal inputs give equal models.  A key with several labels
+    counts as toxic if one of them says so.
     """
     marked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key"))
     marked = marked.agg(F.max(F.col(label).cast("int")).alias("label")).withColumn("order", F.xxhash64("key"))
-    last = marked.orderBy("order").limit(TRAINING_DOCUMENTS).agg(F.max("order")).first()[0]
-    chosen = marked.where(F.col("order") <= (last if last is not None else 0))
+    toxic = F.col("label") == 1
+    n_toxic, n_clean = marked.agg(F.count_if(toxic), F.count_if(~toxic)).first()
+    take_toxic = min(n_toxic, max(TRAINING_DOCUMENTS // 2, TRAINING_DOCUMENTS - n_clean))
+
+    def lowest(rows: DataFrame, n: int) -> DataFrame:
+        last = rows.orderBy("order").limit(n).agg(F.max("order")).first()[0]
+        return rows.where(F.col("order") <= last) if last is not None else rows.limit(0)
+
+    chosen = lowest(marked.where(toxic), take_toxic).union(lowest(marked.where(~toxic), TRAINING_DOCUMENTS - take_toxic))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     found = rows.select("order", "text", "label").toArrow().sort_by([("order", "ascending"), ("text", "ascending")])
-    return train(found["text"].combine_chunks(), found["label"].to_numpy())
+    marks = found["label"].to_numpy()
+    model = train(found["text"].combine_chunks(), marks)
+    taken = int(np.sum(marks == 1))
+    if 0 < taken < len(marks):
+        model.bias += float(np.log(n_toxic / n_clean) - np.log(taken / (len(marks) - taken)))
+        model.empty = n_toxic / (n_toxic + n_clean)
+    return model
 
 
 def scored(docs: DataFrame, model: Classifier, text: str = "text", score: str = "score") -> DataFrame:
