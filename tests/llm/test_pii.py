@@ -59,6 +59,22 @@ def test_checksums_and_context_decide():
     assert near_score > plain_score
 
 
+@pytest.mark.parametrize(
+    "before, number, after",
+    [
+        ("", "DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"),
+        ("", "DE89370400440532013000", " EUR 50"),
+        ("REF AB12 ", "GB82 WEST 1234 5698 7654 32", " OR CALL"),
+        ("NO93 ", "NO93 8601 1117 947", " 2024 NOK 7"),
+        ("", "XX89 1234 5678 9012", " A"),
+    ],
+)
+def test_account_numbers_among_capitals_and_digits(before, number, after):
+    """Example account numbers from public documentation, and one of a made-up country."""
+    found = [s[1:3] for s in pii.find_spans(before + number + after) if s[0] == "iban"]
+    assert found == [(len(before), len(before) + len(number))]
+
+
 def test_rewriting_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, spans string")
     rows = {r.doc_id: r for r in pii.redacted(docs).collect()}

@@ -27,7 +27,20 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_ACCOUNT_HEAD = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+_ACCOUNT_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}")
+_ALPHANUMERIC = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+# Characters of an account number by country.
+_ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "GI IL IQ OM SO TL", 24: "AD AE CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
@@ -69,6 +82,25 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(done, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, which may stand among other words of capitals and digits.
+
+    Any end of a word may end the number; the country's own length goes before others.
+    """
+    done = 0
+    for head in _ACCOUNT_HEAD.finditer(text):
+        start = head.start()
+        rest = _ACCOUNT_REST.match(text, head.end()) if start >= done else None
+        if not rest:
+            continue
+        ends = [e for e in range(start + 15, rest.end() + 1) if text[e - 1] != " " and text[e : e + 1] not in _ALPHANUMERIC]
+        numbers = [(text[start:e].replace(" ", ""), e) for e in ends]
+        valid = [(len(n) == _ACCOUNT_LENGTHS.get(n[:2]), e) for n, e in numbers if len(n) >= 15 and mod_97(n)]
+        if valid:
+            done = max(valid)[1]
+            yield start, done
+
+
 def _validated(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in _emails(text):
         yield "email", start, end
@@ -83,10 +115,8 @@ def _validated(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
             yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod_97(account):
-            yield "iban", m.start(), m.end()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for m in _SSN.finditer(text):
         yield "ssn", m.start(), m.end()
 
