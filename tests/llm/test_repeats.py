@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tierline.llm import jobs, repeats
 
@@ -45,9 +46,23 @@ def test_made_up_texts(spark):
     assert repeats.without_repeats(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("at_once", [1 << 21, 500])
-def test_given_documents(spark, at_once, monkeypatch):
-    monkeypatch.setattr(repeats, "STRINGS_AT_ONCE", at_once)
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd" if at_once == 500 else "sf0.001")
+def test_one_passage_in_many_texts_spreads_over_tasks(spark):
+    draw = random.Random(8)
+    text = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    passage = text(215)
+    texts = spark.createDataFrame([(i, text(150) + passage + text(150)) for i in range(400)], "id long, text string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = repeats.repeated_strings(texts).groupBy(F.spark_partition_id()).agg(F.sum("strings")).collect()
+    finally:
+        spark.conf.unset(setting)
+    total = sum(r[1] for r in found)
+    assert total >= 400 * 16 and max(r[1] for r in found) < total / 2
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_given_documents(spark, size):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
     rows = [(r.doc_id, r.text) for r in jobs.table(spark, folder, "documents").collect()]
     assert result(jobs.repeated_passages_removed(spark, folder)) == brute_force(rows)

@@ -4,7 +4,8 @@ Every string of ``LENGTH`` bytes names an anchor, the ``ANCHOR`` bytes in it wit
 the lowest hash, so equal strings name equal anchors wherever they stand.
 Neighbouring strings mostly share an anchor and form a region.  Only anchors that
 occur again matter.  A region that occurs again as a whole is repeated; of the
-others only the bytes around the anchor are compared, string by string.
+others the strings around the anchor are counted by their hashes, so that an
+anchor with many surroundings spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +23,6 @@ from tierline.llm.storage import stored
 
 LENGTH = 200
 ANCHOR = 64
-#: Strings of whole anchors that a task compares at a time.
-STRINGS_AT_ONCE = 1 << 21
 
 
 def regions(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -70,47 +68,20 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings that occur in more than one of the given surroundings, as runs of positions.
-
-    Rows come sorted by anchor.  Equal strings have equal anchors, so whole anchors
-    can be compared and dropped.
-    """
-    held: list[pa.RecordBatch] = []
-    strings = 0
-
-    def flush(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        hashes, owners, places = [], [], []
-        for row, data, offsets in text_chunks(rows["bytes"]):
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and the position of every string in the given surroundings."""
+    for batch in batches:
+        ids, starts = batch["id"].to_numpy(), batch["start"].to_numpy()
+        for row, data, offsets in text_chunks(batch["bytes"]):
             whole = window_hashes(data, LENGTH)
             counts = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
             place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            hashes.append(whole[np.repeat(offsets[:-1], counts) + place])
-            owners.append(np.repeat(np.arange(row, row + len(counts)), counts))
-            places.append(place)
-        owner, place = np.concatenate(owners), np.concatenate(places)
-        _, which, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        again = times[which] > 1
-        owner, place = owner[again], place[again]
-        new = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
-        lengths = np.diff(np.append(new, len(owner)))
-        id_, start = rows["id"].to_numpy()[owner[new]], rows["start"].to_numpy()[owner[new]] + place[new]
-        return pa.RecordBatch.from_arrays([pa.array(id_), pa.array(start.astype(np.int32)), pa.array(lengths.astype(np.int32))], names=["id", "start", "strings"])
-
-    for batch in batches:
-        held.append(batch)
-        strings += pc.sum(batch["strings"]).as_py() or 0
-        if strings > STRINGS_AT_ONCE:
-            rows = pa.Table.from_batches(held)
-            anchors = rows["anchor"].to_numpy()
-            whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
-            if whole:
-                yield flush(rows.slice(0, whole))
-                held = rows.slice(whole).to_batches()
-                strings = pc.sum(rows["strings"].slice(whole)).as_py()
-    if strings:
-        yield flush(pa.Table.from_batches(held))
+            owner = np.repeat(np.arange(row, row + len(counts)), counts)
+            hashes = whole[np.repeat(offsets[:-1], counts) + place]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(ids[owner]), pa.array((starts[owner] + place).astype(np.int32))],
+                names=["hash", "id", "start"],
+            )
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
@@ -120,7 +91,8 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     """
     found = stored(texts.mapInArrow(_regions, "id long, start int, strings int, anchor long, content long"), "regions")
     anchors = found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
-    anchors = anchors.where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
+    # Joins with stored tables can split a frequent key over tasks; joins with a grouping cannot.
+    anchors = stored(anchors.where("times > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchors")
     again = stored(found.join(anchors, "anchor"), "repeated-anchors")
     mixed = again.where("mixed")
     one = F.min(F.struct("id", "start", "strings")).alias("one")
@@ -129,12 +101,13 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     repeated = kinds.where("times > 1").select("anchor", "content")
     whole = whole.union(mixed.join(repeated, ["anchor", "content"]).select("id", "start", "strings").distinct())
 
-    open_anchors = kinds.where("times = 1").select("anchor").distinct()
-    wanted = kinds.join(open_anchors, "anchor").select("anchor", "one.*")
+    open_anchors = stored(kinds.where("times = 1").select("anchor").distinct(), "open-anchors")
+    wanted = kinds.join(open_anchors, "anchor").select("one.*")
     cut = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("strings") + (LENGTH - 1))
-    around = wanted.join(texts.dropDuplicates(["id"]), "id").select("anchor", "id", "start", "strings", cut.alias("bytes"))
-    compared = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, "id long, start int, strings int")
-    return whole.union(compared)
+    around = stored(wanted.join(texts.dropDuplicates(["id"]), "id").select("id", "start", cut.alias("bytes")), "surroundings")
+    strings = around.mapInArrow(_strings, "hash long, id long, start int")
+    shared = stored(strings.groupBy("hash").agg(F.count("*").alias("times")).where("times > 1").select("hash"), "shared-strings")
+    return whole.union(strings.join(shared, "hash", "left_semi").select("id", "start", F.lit(1).alias("strings")))
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
