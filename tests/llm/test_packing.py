@@ -51,6 +51,21 @@ def test_pieces_cover_all_tokens_once(lengths):
     assert len(of_sequence) == -(-sum(lengths) // 2048)
 
 
+def test_only_what_fits_nowhere_is_cut():
+    draw = random.Random(4)
+    lengths = [min(2047, int(draw.lognormvariate(5.5, 1.2)) + 1) for _ in range(2500)]
+    free = [2048] * (sum(lengths) // 2048) + [sum(lengths) % 2048]
+    costs, cut = [0] * len(free), 0
+    for n in sorted(lengths, reverse=True):
+        i = min((i for i in range(len(free)) if free[i] >= n), key=lambda i: costs[i], default=None)
+        if i is None:
+            cut += 1
+        else:
+            free[i], costs[i] = free[i] - n, costs[i] + n * (1024 + n)
+    whole = sum(length == lengths[doc] for doc, _, length, _, _ in pack(lengths))
+    assert len(lengths) - cut <= whole
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "odd"])
 def test_every_document(spark, size):
     folder, plain = os.path.join(os.environ["TEST_DATA_DIR"], size), tokenizer()

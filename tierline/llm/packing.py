@@ -10,7 +10,6 @@ sequence of a group is padded.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -42,34 +41,28 @@ def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int,
     rests.sort(key=lambda r: (-r[0], r[1]))
     total = sum(r[0] for r in rests)
     # The last sequence gets only what the full ones leave over.
-    rooms = [capacity] * (total // capacity) + ([total % capacity] if total % capacity else [])
-    used = [0] * len(rooms)
-    cheapest = [(0, i) for i in range(len(rooms))]
-    heapify(cheapest)
+    rooms = np.array([capacity] * (total // capacity) + ([total % capacity] if total % capacity else []), np.int64)
+    free, costs = rooms.copy(), np.zeros(len(rooms), np.int64)
     cut = []
+
+    def put(doc: int, start: int, length: int, i: int) -> None:
+        pieces.append((doc, start, length, sequence + i, int(rooms[i] - free[i])))
+        free[i] -= length
+
     for length, doc, start in rests:
-        passed = []
-        while cheapest and rooms[cheapest[0][1]] - used[cheapest[0][1]] < length and len(passed) < 64:
-            passed.append(heappop(cheapest))
-        if cheapest and rooms[cheapest[0][1]] - used[cheapest[0][1]] >= length:
-            cost, i = heappop(cheapest)
-            pieces.append((doc, start, length, sequence + i, used[i]))
-            used[i] += length
-            if used[i] < rooms[i]:
-                heappush(cheapest, (cost + LINEAR * length + length * length, i))
+        i = int(np.where(free >= length, costs, np.iinfo(np.int64).max).argmin())
+        if free[i] >= length:
+            put(doc, start, length, i)
+            costs[i] += LINEAR * length + length * length
         else:
             cut.append((length, doc, start))
-        for entry in passed:
-            heappush(cheapest, entry)
-    left = sorted((entry for entry in cheapest), reverse=True)
+    left = [int(i) for i in np.argsort(costs, kind="stable")[::-1] if free[i]]
     for length, doc, start in cut:
         while length:
-            i = left[-1][1]
-            part = min(length, rooms[i] - used[i])
-            pieces.append((doc, start, part, sequence + i, used[i]))
-            used[i] += part
+            part = min(length, int(free[left[-1]]))
+            put(doc, start, part, left[-1])
             start, length = start + part, length - part
-            if used[i] == rooms[i]:
+            if not free[left[-1]]:
                 left.pop()
     return pieces
 
