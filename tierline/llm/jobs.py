@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import decontamination, fingerprints, jaccard, neural_lm, packing, pii, quality, repeats, rollups, tokens, toxicity
+from tierline.llm import decontamination, fingerprints, jaccard, neural_lm, packing, pages, pii, quality, repeats, rollups, tokens, toxicity
 from tierline.llm.storage import stored
 from tierline.session import work_path
 
@@ -139,3 +139,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere."""
     return repeats.without_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and comments around it."""
+    found = pages.with_article(table(spark, folder, "pages"), pages.fit(pages.labelled_pages()))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
