@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tierline.plans import jobs
 from tierline.session import work_path
 from tierline.streaming.pipelines import StreamPaths, rule_counts_per_batch
-from tierline.streaming.sinks import BatchFolders, KeyedTable
+from tierline.streaming.sinks import BatchFolders
 
 from conftest import data_root
 from helpers import assert_same_bag
@@ -113,12 +113,8 @@ def test_rule_counts_are_recorded_per_micro_batch(spark):
     assert total == jobs.expectation_report(spark, source).where("rule = 'valid_quantity'").first()["checked_rows"]
 
 
-def test_keyed_table_holds_one_row_per_key_and_ignores_a_replay(spark):
-    table = KeyedTable(spark, work_path(spark, "keyed"), ["k"], buckets=4)
-    add = lambda both: both.groupBy("k").agg(F.sum("n").alias("n"))
-    batch = lambda *rows: spark.createDataFrame(list(rows), "k string, n long")
-    table.merge(batch(("a", 1), ("b", 2)), 0, add)
-    table.merge(batch(("a", 10), ("c", 5)), 1, add)
-    table.merge(batch(("a", 10), ("c", 5)), 1, add)  # the same batch replayed after a failure
-    table.merge(batch(), 2, add)
-    assert sorted(map(tuple, table.read().select("k", "n").collect())) == [("a", 11), ("b", 2), ("c", 5)]
+def test_a_keys_latest_row_counts(spark):
+    sink = BatchFolders(work_path(spark, "latest"))
+    for batch_id, rows in enumerate([[("a", 1), ("b", None)], [("a", None)], [("c", 3)]]):
+        sink.write(spark.createDataFrame(rows, "k string, n int"), batch_id)
+    assert sorted(map(tuple, sink.latest(spark, ["k"]).collect())) == [("a", None), ("b", None), ("c", 3)]

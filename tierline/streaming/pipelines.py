@@ -1,26 +1,26 @@
 """The order and employee streams.
 
 Every job reads its input as one file stream, processes what is available in
-micro-batches and stops.  The checkpoint holds which files were taken; results
-and the values already counted lie in tables that each micro-batch updates
-(:mod:`tierline.streaming.sinks`), on disk and not in the executors' memory.
-Running a job again with the same checkpoint and sink picks up only new input.
+micro-batches and stops.  Its checkpoint holds which files were taken and, as
+Spark's streaming state, the totals and latest rows so far.  A micro-batch reads
+only its own input and the state of the keys in it, and appends the new rows of
+those keys to the sink; a key's latest row there is its current one.  Running a job
+again with the same checkpoint and sink picks up only new input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators import changes as ops
-from tierline.operators.dedup import latest_per_key
 from tierline.operators.quality import keep_passing, violation_counts
 from tierline.plans import silver
 from tierline.session import work_path
-from tierline.streaming.sinks import BATCH, BatchFolders, KeyedTable, run_available
+from tierline.streaming.sinks import BATCH, BatchFolders, run_available
 
 
 @dataclass
@@ -65,74 +65,41 @@ def rule_counts_per_batch(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return BatchFolders(f"{paths.sink}/rule_counts").read(spark)
 
 
-# ---------------------------------------------------------------- running totals with exact distinct counts
+# ---------------------------------------------------------------- state per key
 
-@dataclass(frozen=True)
-class Total:
-    """A running total: how a micro-batch computes it, and how two partial results add up."""
+def _keep_updated(state: DataFrame, keys: Sequence[str], paths: StreamPaths) -> DataFrame:
+    """Run a streaming aggregation by ``keys``; its result after all available input."""
+    sink = BatchFolders(paths.sink)
+    run_available(state, lambda batch, batch_id: sink.write(batch.hint("rebalance"), batch_id), paths.checkpoint, "update")
+    return sink.latest(state.sparkSession, keys).select(*state.columns)
 
-    partial: Column
-    merge: Callable[[str], Column]
 
+def _totals(rows: DataFrame, key: str, totals: Sequence[Column], members: dict[str, str]) -> DataFrame:
+    """Orders, revenue and ``totals`` of the streamed order ``rows`` by ``key``, with exact distinct counts.
 
-def _running_totals(
-    rows: DataFrame, key: str, totals: dict[str, Total], members: dict[str, str], paths: StreamPaths
-) -> DataFrame:
-    """One row per ``key`` with its totals and the distinct values of each member column.
-
-    Each micro-batch records the (key, column, value) triples that no earlier
-    batch has seen and adds their number, with its own totals, to the table of
-    results.  Both come from the same rows, so all columns always cover the
-    same input.  Triples are compared by a join on all three parts, which
-    spreads a very large key over many tasks.
+    ``members`` names, for each count, the column whose values it counts.  Every
+    value of a key is let through once, by a state that knows all before it and is
+    dealt over the tasks by key and value; from there on it is a row to be counted.
+    Neither state expires, so no row is too late.
     """
-    spark = rows.sparkSession
-    seen = BatchFolders(f"{paths.sink}/seen")
-    results = KeyedTable(spark, f"{paths.sink}/totals", [key])
-    triple = [key, "kind", "member"]
-
-    def combine(both: DataFrame) -> DataFrame:
-        merged = [total.merge(name).alias(name) for name, total in totals.items()]
-        return both.groupBy(key).agg(*merged, *[F.sum(kind).alias(kind) for kind in members])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            facts = F.explode(
-                F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).cast("string").alias("member")) for k, c in members.items()])
-            )
-            found = batch.select(key, facts.alias("f")).select(key, "f.*").where("member IS NOT NULL").distinct()
-            new = found.join(seen.before(batch.sparkSession, batch_id, found.schema), triple, "left_anti").persist()
-            seen.write(new, batch_id)
-            gained = new.groupBy(key).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in members])
-            sums = batch.groupBy(key).agg(*[total.partial.alias(name) for name, total in totals.items()])
-            results.merge(sums.join(gained, key, "left").fillna(0, list(members)), batch_id, combine)
-            new.unpersist()
-        finally:
-            batch.unpersist()
-
-    run_available(rows, handle, paths.checkpoint)
-    return results.read().select(key, *totals, *members)
+    values = F.array(*[F.struct(F.lit(name).alias("kind"), F.col(c).alias("member")) for name, c in members.items()])
+    found = rows.select(key, F.inline(values)).where("member IS NOT NULL").dropDuplicates([key, "kind", "member"])
+    both = rows.unionByName(found.select(key, "kind"), allowMissingColumns=True)
+    counts = [F.count_if(F.col("kind") == name).alias(name) for name in members]
+    orders = F.count_if(F.col("kind").isNull()).alias("total_orders")
+    revenue = F.sum("order_amount").cast("decimal(20,2)").alias("total_revenue")
+    return both.groupBy(key).agg(orders, revenue, *totals, *counts)
 
 
 def _completed(orders: DataFrame, clean_products: DataFrame) -> DataFrame:
     return silver.completed_orders(keep_passing(silver.price_orders(orders, clean_products), silver.order_rules()))
 
 
-def _orders_and_revenue() -> dict[str, Total]:
-    money = lambda name: F.sum(name).cast("decimal(20,2)")
-    return {"total_orders": Total(F.count(F.lit(1)), F.sum), "total_revenue": Total(money("order_amount"), money)}
-
-
 def daily_sales(orders: DataFrame, clean_products: DataFrame, paths: StreamPaths) -> DataFrame:
     """Daily completed-order totals maintained from the order stream; no arrival is too late."""
-    return _running_totals(
-        _completed(orders, clean_products),
-        "order_date",
-        {**_orders_and_revenue(), "total_units_sold": Total(F.sum("quantity"), F.sum)},
-        {"unique_customers": "customer_id", "unique_products": "product_id"},
-        paths,
-    )
+    totals = [F.sum("quantity").alias("total_units_sold")]
+    members = {"unique_customers": "customer_id", "unique_products": "product_id"}
+    return _keep_updated(_totals(_completed(orders, clean_products), "order_date", totals, members), ["order_date"], paths)
 
 
 def customer_revenue(orders: DataFrame, clean_products: DataFrame, paths: StreamPaths) -> DataFrame:
@@ -141,39 +108,29 @@ def customer_revenue(orders: DataFrame, clean_products: DataFrame, paths: Stream
     Each micro-batch aggregates per customer before shuffling, so an account
     holding a large share of the rows sends one partial row per task.
     """
-    return _running_totals(
-        _completed(orders, clean_products).where(F.col("customer_id").isNotNull()),
-        "customer_id",
-        {
-            **_orders_and_revenue(),
-            "first_order_date": Total(F.min("order_date"), F.min),
-            "last_order_date": Total(F.max("order_date"), F.max),
-        },
-        {"unique_products": "product_id"},
-        paths,
-    )
-
+    rows = _completed(orders, clean_products).where(F.col("customer_id").isNotNull())
+    dates = [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
+    totals = _totals(rows, "customer_id", dates, {"unique_products": "product_id"})
+    return _keep_updated(totals, ["customer_id"], paths)
 
-# ---------------------------------------------------------------- keyed latest-row tables
 
-def _latest_rows(rows: DataFrame, keys: list[str], order_col: str, paths: StreamPaths) -> DataFrame:
-    """A table of each key's row with the greatest ``order_col`` seen, in whatever batch it came."""
-    table = KeyedTable(rows.sparkSession, paths.sink, keys)
-    newest = lambda df: latest_per_key(df, keys, [F.col(order_col).desc()])
-    run_available(rows, lambda batch, batch_id: table.merge(newest(batch), batch_id, newest), paths.checkpoint)
-    return table.read().select(*rows.columns)
+def _latest_rows(rows: DataFrame, key: str, order_col: str, paths: StreamPaths) -> DataFrame:
+    """Each key's row with the greatest ``order_col`` seen, in whatever batch it came."""
+    others = [c for c in rows.columns if c not in (key, order_col)]
+    latest = rows.groupBy(key).agg(F.max(F.struct(order_col, *others)).alias("latest"))
+    return _keep_updated(latest, [key], paths).select(key, "latest.*").select(*rows.columns)
 
 
 def latest_orders(orders: DataFrame, paths: StreamPaths) -> DataFrame:
     """The keyed order table: per order_id the row with the greatest created_at seen."""
-    return _latest_rows(orders, ["order_id"], "created_at", paths)
+    return _latest_rows(orders, "order_id", "created_at", paths)
 
 
 def employee_snapshot(changes: DataFrame, paths: StreamPaths) -> DataFrame:
     """The current employee table kept from the change stream.
 
     Each key's change with the greatest version wins whatever batch it came in.
-    Deleted employees stay in the stored table as their delete row, which keeps
-    an older change that comes later from bringing them back.
+    Deleted employees stay in the state as their delete row, which keeps an older
+    change that comes later from bringing them back.
     """
-    return ops.snapshot(_latest_rows(changes, ["id"], ops.VERSION, paths), ["id"])
+    return ops.snapshot(_latest_rows(changes, "id", ops.VERSION, paths), ["id"])

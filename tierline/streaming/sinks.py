@@ -1,4 +1,4 @@
-"""Sinks that make micro-batch output exactly-once.
+"""Running a stream over all available input, and a sink that makes its output exactly-once.
 
 Each micro-batch writes its own folder ``<sink>/tierline_batch=<id>``.  Structured
 Streaming replays a batch with the same id and the same input after a failure,
@@ -14,10 +14,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "tierline_batch"
-BUCKET = "tierline_bucket"
+
+# State lies on the executors' disks and in the checkpoint, not in their heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class BatchFolders:
@@ -32,79 +34,29 @@ class BatchFolders:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.location)
 
-    def before(self, spark: SparkSession, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows of all earlier micro-batches."""
-        if batch_id == 0:
-            return spark.createDataFrame([], schema)
-        stored = spark.read.schema(StructType([*schema.fields, StructField(BATCH, LongType())])).parquet(self.location)
-        return stored.where(F.col(BATCH) < batch_id).drop(BATCH)
-
-
-class KeyedTable:
-    """A Parquet table of one row per key, brought up to date by every micro-batch.
-
-    Rows are spread over ``buckets`` by a hash of their key.  A micro-batch
-    rewrites only the buckets it touches, in a folder of its own, and then
-    stores a list that names, for each bucket, the batch holding its current
-    rows.  Readers follow the latest list, so they see a batch as a whole or not
-    at all.  A replayed batch starts from the list before it and overwrites its
-    own folders, so it changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], buckets: int = 64):
-        self.spark, self.location, self.keys, self.buckets = spark, location.rstrip("/"), list(keys), buckets
-
-    def _holders(self, before: int | None = None) -> dict[int, int]:
-        """The batch that holds each bucket's rows, as of the last batch (before ``before``)."""
-        if before == 0:
-            return {}
-        lists = self.spark.read.parquet(f"{self.location}/buckets")
-        if before is not None:
-            lists = lists.where(F.col(BATCH) < before)
-        last = lists.agg(F.max(BATCH)).first()[0]
-        return {r["bucket"]: r["batch"] for r in lists.where(F.col(BATCH) == last).collect()} if last is not None else {}
-
-    def _rows(self, holders: dict[int, int]) -> DataFrame:
-        folders = [f"{self.location}/rows/{BATCH}={batch}/{BUCKET}={bucket}" for bucket, batch in holders.items()]
-        return self.spark.read.parquet(*folders)
-
-    def read(self) -> DataFrame:
-        return self._rows(self._holders())
-
-    def merge(self, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Bring ``updates`` in; ``combine`` turns stored and new rows into one row per key.
-
-        ``combine`` must keep a row for every key it is given.
-        """
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in updates.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
-        holders = self._holders(batch_id)
-        stored = {b: holders[b] for b in touched if b in holders}
-        rows = self._rows(stored).unionByName(updates) if stored else updates
-        if touched:
-            combine(rows).withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(
-                BUCKET
-            ).parquet(f"{self.location}/rows/{BATCH}={batch_id}")
-        holders |= dict.fromkeys(touched, batch_id)
-        named = self.spark.createDataFrame(list(holders.items()), "bucket int, batch long")
-        named.coalesce(1).write.mode("overwrite").parquet(f"{self.location}/buckets/{BATCH}={batch_id}")
+    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """The row that each key has since the last micro-batch that wrote one."""
+        rows = self.read(spark)
+        row = F.struct(*[c for c in rows.columns if c not in keys and c != BATCH])
+        return rows.groupBy(*keys).agg(F.max_by(row, BATCH).alias("row")).select(*keys, "row.*")
 
 
 def run_available(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    name: str | None = None,
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append"
 ) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop.
 
-    Progress is checkpointed per micro-batch; starting again with the same
-    checkpoint resumes after the last committed batch.
+    Progress and state are checkpointed per micro-batch; starting again with the
+    same checkpoint resumes after the last committed batch.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
+    conf = stream.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(_STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
