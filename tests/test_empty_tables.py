@@ -6,16 +6,18 @@ import os
 
 import pytest
 
+from tierline.operators.changes import VersionNotFound
 from tierline.plans import jobs
 from tierline.session import work_path
 
 from conftest import RAW_TABLES, data_root
 from test_reference_sql import STATED
 
-# These ask for a version of the employee table, which an empty log does not have.
+# These go by a version of the employee table, which an empty log does not have.
 NEED_A_VERSION = {
-    "employee_snapshot_at_version", "employee_snapshot_at_time", "employee_version_diff", "employee_change_feed",
-    "employee_dept_payroll_as_of", "employee_clone", "employee_restore_changes",
+    "employee_rows_per_version", "employee_snapshot_at_version", "employee_snapshot_at_time", "employee_version_diff",
+    "employee_change_feed", "employee_dept_payroll_as_of", "employee_clone", "employee_restore_changes",
+    "employee_salary_raise", "employee_delete_all", "employees_guarded_append",
 }
 
 
@@ -28,7 +30,13 @@ def empty(spark):
     return folder
 
 
-@pytest.mark.parametrize("name", [n for n in STATED if n not in NEED_A_VERSION])
+@pytest.mark.parametrize("name", sorted(set(STATED) - NEED_A_VERSION))
 def test_no_rows(spark, empty, name):
     rows = getattr(jobs, name)(spark, empty).collect()
     assert len(rows) == {"expectation_report": 9, "full_refresh": 9, "add_constraint_check": 1}.get(name, 0)
+
+
+@pytest.mark.parametrize("name", sorted(NEED_A_VERSION))
+def test_no_version(spark, empty, name):
+    with pytest.raises(VersionNotFound):
+        getattr(jobs, name)(spark, empty)
