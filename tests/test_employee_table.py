@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -368,3 +369,49 @@ def test_batches_with_other_columns_are_rejected_and_ids_take_no_line_break(spar
         assert not verdict["accepted"] and verdict["reason"] == employees.SCHEMA_MISMATCH
     broken = batches.withColumn("id", F.lit("12\n"))
     assert employees.batch_verdicts(broken).first()["reason"] == employees.INVALID_ID
+
+
+# Made-up arriving rows; "nine" is no id.
+ARRIVING = [(1, dt.datetime(2025, 7, 1), i, "Ann", "Sales", 5.0, None) for i in ("7", " 8 ", "7", "nine", None)]
+
+
+def test_a_load_that_breaks_leaves_files_but_no_rows(spark, small_log):
+    table = ChangeTable.from_snapshot(spark, ops.snapshot(small_log, ["id"]), work_path(spark, "load"), keys=(), version=5)
+    batches = spark.createDataFrame(ARRIVING, schemas.EMPLOYEE_BATCHES)
+    # What finished tasks of a killed write leave behind.
+    table.changes().write.parquet(f"{table.location}/tierline_commit=v6-killed/_temporary/0/task_1")
+    stages = employees.load_with_retry(table, batches, 5).collect()
+    assert [tuple(r) for r in stages] == [("before", None, 4, 5), ("first_write", False, 4, 5), ("retry", True, 7, 6)]
+    assert sorted(r["version"] for r in table.history().collect()) == [5, 6]
+    stages = employees.load_with_retry(table, batches.where("id LIKE '%7%'"), 6).collect()
+    assert [tuple(r) for r in stages] == [("before", None, 7, 6), ("first_write", True, 9, 7)]
+
+
+def test_a_table_is_not_created_over_another(spark, small_log):
+    location = work_path(spark, "occupied")
+    ChangeTable.create(spark, small_log, location, ["id"])
+    with pytest.raises(FileExistsError):
+        ChangeTable.create(spark, small_log, location, ["id"])
+
+
+def test_a_load_without_rows_makes_no_version(spark):
+    table = ChangeTable.from_snapshot(spark, spark.createDataFrame([], "id long, name string, dept string, salary double, bonus double"), work_path(spark, "load"), keys=(), version=9)
+    stages = employees.load_with_retry(table, spark.createDataFrame([], schemas.EMPLOYEE_BATCHES), 9).collect()
+    assert [tuple(r) for r in stages] == [("before", None, 0, 9), ("first_write", True, 0, 9)]
+
+
+def test_retention_does_not_depend_on_the_local_time_zone(spark, monkeypatch):
+    # Clocks in Berlin change between the horizon and the last commit.
+    times = ["2025-03-11 11:30:00", "2025-03-11 12:30:00", "2025-04-10 12:00:00"]
+    log = spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(times)], "id long, _version long, t string")
+    log = log.select("id", "_version", F.to_timestamp("t").alias("_commit_ts"), F.lit("WRITE").alias("_operation"), F.lit("update").alias("_change_type"))
+    try:
+        for zone in ("UTC", "Europe/Berlin"):
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            assert ops.horizon_version(log, dt.timedelta(days=30)) == 1
+            kept = ops.expire_history(log, ["id"], 1).select(F.min("_commit_ts").cast("string"))
+            assert kept.first()[0] == times[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

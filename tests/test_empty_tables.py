@@ -18,6 +18,7 @@ NEED_A_VERSION = {
     "employee_rows_per_version", "employee_snapshot_at_version", "employee_snapshot_at_time", "employee_version_diff",
     "employee_change_feed", "employee_dept_payroll_as_of", "employee_clone", "employee_restore_changes",
     "employee_salary_raise", "employee_delete_all", "employees_guarded_append",
+    "employee_load_retry",
 }
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tierline.operators import layout
 from tierline.operators.quality import ExpectationFailed
-from tierline.plans import jobs, refresh
+from tierline.plans import audits, jobs, refresh
 from tierline.plans.inputs import load, raw_table
 from tierline.session import work_path
 from tierline.sources import schemas
-from tierline.sources.tables import SchemaMismatch
+from tierline.sources.tables import SchemaMismatch, publish_table, table_properties
 from tierline.sources.versioned import ChangeTable
 
 from conftest import data_root
@@ -187,3 +187,93 @@ def test_zone_less_times_are_utc_in_any_session(spark, source):
         assert first() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_republishing_brings_new_changed_and_fewer_columns(spark, wh):
+    name = wh.name("changing")
+    publish_table(spark, spark.createDataFrame([(1, "a", 2)], "id int, gone string, kind int"), name, wh.root, "Kept.", ["id"], {"team": "sales"})
+    before = spark.table(name)
+    rows = spark.createDataFrame([(5, "x", 1.5)], "id int, kind string, added double")
+    publish_table(spark, rows, name, wh.root)
+    assert spark.table(name).schema == rows.schema and spark.table(name).collect() == rows.collect()
+    properties = table_properties(spark, name)
+    assert properties["team"] == "sales" and properties["tierline.clusterBy"] == "id"
+    assert spark.catalog.getTable(name).description == "Kept."
+    assert tuple(before.first()) == (1, "a", 2)  # readers that opened the earlier version finish on it
+    assert [t.name for t in spark.catalog.listTables(wh.database)] == ["changing"]
+
+
+def test_a_managed_table_is_not_replaced(spark, wh):
+    spark.sql(f"CREATE TABLE {wh.name('owned')} (a int) USING parquet")
+    with pytest.raises(ValueError):
+        publish_table(spark, spark.range(1), wh.name("owned"), wh.root)
+
+
+def test_compaction_keeps_a_z_order(spark, wh, source):
+    wh.publish(jobs.silver_orders_clean(spark, source), "silver_orders_clean")
+    total = layout.stored_bytes(spark, wh.location("silver_orders_clean"))[1]
+    refresh.zorder(wh, "silver_orders_clean", ["customer_id", "product_id"], total // 16)
+    assert "tierline.clusterBy" not in table_properties(spark, wh.name("silver_orders_clean"))
+    refresh.compact(wh, "silver_orders_clean", total // 8)
+    products = layout.file_ranges(spark, wh.location("silver_orders_clean"), ["product_id"])
+    whole = spark.table(wh.name("silver_orders_clean")).agg(F.max("product_id") - F.min("product_id")).first()[0]
+    assert products.agg(F.avg(F.col("product_id_max") - F.col("product_id_min"))).first()[0] < whole / 2
+
+
+def test_orders_are_joined_once_and_counted_while_written(spark, wh, source):
+    bronze, products = load(spark, source, "bronze_orders"), jobs._silver_products(spark, source)
+    refresh.store_orders(wh, bronze, products)
+    counts = spark.table(wh.name("silver_orders_clean_rule_counts"))
+    separate = jobs.expectation_report(spark, source).where("dataset = 'orders'")
+    assert_same_bag(counts.collect(), separate.select(*counts.columns).collect())
+
+
+def test_days_are_dealt_over_files_and_a_busy_one_is_split(spark):
+    # Two quiet days around one that has most rows, and orders without a date.
+    day = F.when(F.col("id") < 50, "2025-01-01").when(F.col("id") < 950, "2025-01-02").when(F.col("id") < 990, "2025-01-03")
+    rows = spark.range(1000).select(F.col("id").alias("k"), day.cast("date").alias("d"), F.lit("clash").alias("n"))
+    parts = layout.dealt_by_day(rows, rows, "d", "k", file_rows=100).withColumn("part", F.spark_partition_id())
+    found = parts.groupBy("part").agg(F.count("*").alias("n"), F.min("d").alias("first"), F.max("d").alias("last")).collect()
+    assert sum(r["n"] for r in found) == 1000 and len(found) == 10 and max(r["n"] for r in found) < 250
+    assert all(r["first"] == r["last"] or r["n"] < 250 for r in found)
+
+
+@pytest.fixture()
+def quarantined(spark, wh):
+    # Made-up orders: two copies and one more with a miswritten status, one beyond repair, one without units, one fine.
+    at = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    status = {1: " Completed", 2: "PENDING ", 3: "refunded", 4: "Completed", 5: "completed", 6: "\tcompleted"}
+    rows = [(i, 7, 1, 0 if i == 4 else 2, dt.date(2025, 3, 1), status[i], at) for i in (1, 1, 2, 3, 4, 5, 6)]
+    bronze = spark.createDataFrame(rows, schemas.BRONZE_ORDERS)
+    product = spark.createDataFrame([(1, "Lamp", "Home", "5.00")], "product_id long, product_name_clean string, category string, price string")
+    product = product.withColumn("price", F.col("price").cast("decimal(10,2)"))
+    refresh.store_orders(wh, bronze, product)
+    wh.publish(audits.orders_quarantine(bronze, product), "orders_quarantine")
+    return product
+
+
+def _ids(spark, wh, table):
+    return sorted(r["order_id"] for r in spark.table(wh.name(table)).collect())
+
+
+def test_repaired_orders_move_once(spark, wh, quarantined):
+    moved = refresh.replay_quarantine(wh, quarantined)
+    assert sorted((r["order_id"], r["status"], float(r["order_amount"])) for r in moved.collect()) == [
+        (1, "completed", 10.0), (1, "completed", 10.0), (2, "pending", 10.0)
+    ]
+    for _ in range(2):
+        assert _ids(spark, wh, "silver_orders_clean") == [1, 1, 2, 5] and _ids(spark, wh, "orders_quarantine") == [3, 4, 6]
+        assert refresh.replay_quarantine(wh, quarantined).count() == 0
+
+
+def test_a_replay_that_stopped_halfway_is_completed(spark, wh, quarantined, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh.Warehouse, "publish", stop)
+        with pytest.raises(InterruptedError):
+            refresh.replay_quarantine(wh, quarantined)
+    assert _ids(spark, wh, "silver_orders_clean") == [1, 1, 2, 5] and _ids(spark, wh, "orders_quarantine") == [1, 1, 2, 3, 4, 6]
+    refresh.replay_quarantine(wh, quarantined)
+    assert _ids(spark, wh, "silver_orders_clean") == [1, 1, 2, 5] and _ids(spark, wh, "orders_quarantine") == [3, 4, 6]

@@ -275,10 +275,10 @@ def expire_history(changes: DataFrame, keys: Sequence[str], horizon: int) -> Dat
     """
     values = value_columns(changes, keys)
     commit = changes.where(F.col(VERSION) == horizon).agg(
-        F.min(COMMIT_TS).alias("ts"), F.min(OPERATION).alias("op")
+        F.unix_micros(F.min(COMMIT_TS)).alias("ts"), F.min(OPERATION).alias("op")
     ).first()
     base = snapshot(changes, keys, horizon).select(
-        *keys, *values, F.lit(horizon).cast("bigint").alias(VERSION), F.lit(commit["ts"]).alias(COMMIT_TS),
+        *keys, *values, F.lit(horizon).cast("bigint").alias(VERSION), F.timestamp_micros(F.lit(commit["ts"])).alias(COMMIT_TS),
         F.lit(commit["op"]).alias(OPERATION), F.lit(INSERT).alias(CHANGE_TYPE),
     )
     later = changes.where(F.col(VERSION) > horizon).dropDuplicates([*keys, VERSION])
@@ -287,10 +287,11 @@ def expire_history(changes: DataFrame, keys: Sequence[str], horizon: int) -> Dat
 
 def horizon_version(changes: DataFrame, retention: dt.timedelta) -> int | None:
     """Greatest version committed at or before (last commit - retention); None if none is."""
-    last = changes.agg(F.max(COMMIT_TS).alias("m")).first()["m"]
+    last = changes.agg(F.unix_micros(F.max(COMMIT_TS)).alias("m")).first()["m"]
     if last is None:
         return None
-    row = changes.where(F.col(COMMIT_TS) <= F.lit(last - retention)).agg(F.max(VERSION).alias("h")).first()
+    limit = F.timestamp_micros(F.lit(last - retention // dt.timedelta(microseconds=1)))
+    row = changes.where(F.col(COMMIT_TS) <= limit).agg(F.max(VERSION).alias("h")).first()
     return None if row["h"] is None else int(row["h"])
 
 

@@ -2,9 +2,8 @@
 
 A rule is a named boolean predicate over a dataset's output.  A row passes only
 when the predicate is TRUE, so NULL counts as a violation.  Rules are counted
-over every row before any row is dropped, in an aggregation of its own: a write
-that samples its input for a clustered layout would show some rows twice to a
-counter attached to it.
+over every row before any row is dropped: in an aggregation of its own, or on the
+way into a table (:class:`RuleCounter`).
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 WARN = "warn"
@@ -75,8 +74,31 @@ def violation_counts(df: DataFrame, rules: Sequence[Rule], dataset: str) -> Data
     ).select("dataset", "rule", "action", "checked_rows", F.col("violations").cast("bigint"))
 
 
+class RuleCounter:
+    """Counts rules on the rows that pass through a write, so that they are computed only once.
+
+    Attach it behind the last shuffle: Spark counts the tasks of a job's last stage
+    once even if they are repeated, but not those of earlier stages.
+    """
+
+    def __init__(self, rules: Sequence[Rule], dataset: str):
+        self.rules, self.dataset, self.seen = list(rules), dataset, Observation()
+
+    def attached(self, df: DataFrame) -> DataFrame:
+        broken = [F.count_if(r.broken()).alias(f"v{i}") for i, r in enumerate(self.rules)]
+        return df.observe(self.seen, F.count(F.lit(1)).alias("checked_rows"), *broken)
+
+    def counts(self) -> list[Row]:
+        """Rows as of :func:`violation_counts`, after the write has run."""
+        found = self.seen.get
+        return [
+            Row(dataset=self.dataset, rule=r.name, action=r.action, checked_rows=found["checked_rows"], violations=found[f"v{i}"])
+            for i, r in enumerate(self.rules)
+        ]
+
+
 def raise_on_counts(counts: Iterable[Row], dataset: str) -> None:
-    """Raise if counts gathered by :func:`violation_counts` show a broken fail rule."""
+    """Raise if counts of rules show a broken fail rule."""
     broken = {r["rule"]: r["violations"] for r in counts if r["action"] == FAIL and r["violations"]}
     if broken:
         raise ExpectationFailed(f"{dataset}: fail rules violated: {broken}")

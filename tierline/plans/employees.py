@@ -19,6 +19,7 @@ from tierline.functions.text import parse_long_id
 from tierline.operators import changes as ops
 from tierline.operators.ranking import row_number_over
 from tierline.sources import schemas
+from tierline.sources.managed import add_columns, append_by_name, append_by_position, create_managed
 from tierline.sources.tables import SchemaMismatch
 from tierline.sources.versioned import ChangeTable, ConstraintViolation, set_constraints
 from tierline.session import work_path
@@ -273,8 +274,67 @@ def schema_evolution(changes: DataFrame, location: str, column: str = "bonus") -
     return current.select(*COLUMNS)
 
 
+LOAD_STAGES = "stage string, succeeded boolean, table_rows bigint, table_version bigint"
+_BAD_ID = "not an employee id"
+
+
+def load_with_retry(table: ChangeTable, batches: DataFrame, version: int) -> DataFrame:
+    """Append all arriving rows in one write; if a bad id breaks it, again without such rows.
+
+    Ids become numbers while the rows are written, and a task that meets one that is
+    none stops the write.  Such a write leaves the table as it was: same rows, no new
+    version.  ``table`` is append-only and at ``version``.  One row per stage: the state
+    before, the first write and, if that failed, the retry.
+    """
+    pid = parse_long_id(F.col("id"))
+
+    def append(rows: DataFrame) -> None:
+        first, stamp = table.next_commit()
+        first = max(first, version + 1)  # an emptied table has no row to tell its version
+        checked = F.coalesce(pid, F.raise_error(F.concat(F.lit(f"{_BAD_ID}: "), F.coalesce("id", F.lit("NULL")))).cast("bigint"))
+        stamped = rows.select(
+            checked.alias("id"), *VALUES,
+            F.lit(first).cast("bigint").alias(ops.VERSION), F.lit(stamp).alias(ops.COMMIT_TS),
+            F.lit("WRITE").alias(ops.OPERATION), F.lit(ops.INSERT).alias(ops.CHANGE_TYPE),
+        )
+        table.append_versions(stamped, first)
+
+    def state(stage: str, succeeded: bool | None) -> tuple:
+        return stage, succeeded, table.snapshot().count(), max(table.last_version() or 0, version)
+
+    stages = [state("before", None)]
+    try:
+        append(batches)
+        stages.append(state("first_write", True))
+    except Exception as error:  # Spark reports failed writes by several classes
+        if _BAD_ID not in str(error):
+            raise
+        stages.append(state("first_write", False))
+        append(batches.where(pid.isNotNull()))
+        stages.append(state("retry", True))
+    return table.spark.createDataFrame(stages, LOAD_STAGES)
+
+
 # ---------------------------------------------------------------- catalog
 
+def managed_table(changes: DataFrame, name: str) -> DataFrame:
+    """Set up the current employees as managed table ``name``; the table opened by its name.
+
+    It is declared without a bonus and loaded with the employees who have none.  Then
+    the column is added, and those with a bonus follow.
+    """
+    spark = changes.sparkSession
+    current = ops.snapshot(changes, KEYS).select(*COLUMNS).persist()
+    try:
+        create_managed(spark, name, current.drop("bonus").schema, "Current employees.")
+        append_by_position(current.where("bonus IS NULL").drop("bonus"), name)
+        add_columns(spark, name, current.select("bonus").schema)
+        append_by_name(current.where("bonus IS NOT NULL"), name)
+    finally:
+        current.unpersist()
+    return spark.table(name)
+
+
 CONSTRAINT_RESULT = StructType(
     [
         StructField("constraint_name", StringType()),

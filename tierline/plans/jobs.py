@@ -170,6 +170,12 @@ def orders_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.publish(audits.orders_quarantine(bronze, products), "orders_quarantine")
 
 
+def orders_quarantine_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store silver and quarantined orders, then move those with a miswritten status to the silver ones; the rows moved."""
+    orders_quarantine(spark, source_dir)
+    return refresh.replay_quarantine(_warehouse(spark), _silver_products(spark, source_dir))
+
+
 def customer_quality_flags(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
     return audits.customer_quality_flags(load(spark, source_dir, "bronze_customers"), as_of)
 
@@ -329,16 +335,29 @@ def _batches(spark: SparkSession, source_dir: str) -> tuple[DataFrame, bool]:
     return (delivered if schema_ok else employees.aligned(delivered)), schema_ok
 
 
-def employees_guarded_append(spark: SparkSession, source_dir: str) -> DataFrame:
+def _append_only_employees(spark: SparkSession, source_dir: str, name: str) -> tuple[employees.ChangeTable, int]:
+    """The current employees as a table that only takes appends, and its version."""
     changes = _employee_changes(spark, source_dir)
-    start = employees.ChangeTable.from_snapshot(
-        spark,
-        ops.snapshot(changes, employees.KEYS),
-        work_path(spark, "employees-append"),
-        keys=(),
-        version=ops.version_range(changes)[1],
-    )
-    return employees.guarded_append(start, *_batches(spark, source_dir))
+    version = ops.version_range(changes)[1]
+    rows = ops.snapshot(changes, employees.KEYS)
+    return employees.ChangeTable.from_snapshot(spark, rows, work_path(spark, name), keys=(), version=version), version
+
+
+def employees_guarded_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, _ = _append_only_employees(spark, source_dir, "employees-append")
+    return employees.guarded_append(table, *_batches(spark, source_dir))
+
+
+def employee_load_retry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append all arriving rows at once, and again without bad ids if one broke the write; the table after each stage."""
+    table, version = _append_only_employees(spark, source_dir, "employees-load")
+    return employees.load_with_retry(table, _batches(spark, source_dir)[0], version)
+
+
+def employee_managed_table(spark: SparkSession, source_dir: str, name: str | None = None) -> DataFrame:
+    """Set up the current employees as a managed table of the warehouse; the table read back."""
+    name = name or _warehouse(spark).name(employees.table_name("employees_managed"))
+    return employees.managed_table(_employee_changes(spark, source_dir), name)
 
 
 def employee_batch_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

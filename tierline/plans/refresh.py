@@ -9,7 +9,7 @@ a plan that reads it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,11 +20,12 @@ from tierline.functions import lit_utc_timestamp, ratio_money
 from tierline.operators import changes as ops
 from tierline.operators import layout
 from tierline.operators.dedup import latest_per_key
-from tierline.operators.quality import DROP, Rule, keep_passing, raise_on_counts, rules_with, violation_counts
+from tierline.operators.quality import DROP, Rule, RuleCounter, keep_passing, raise_on_counts, rules_with
 from tierline.plans import gold, silver
-from tierline.session import shared_dir
+from tierline.session import shared_dir, work_path
 from tierline.sources import schemas
-from tierline.sources.tables import conform, ensure_database, publish_table
+from tierline.sources.tables import CLUSTER_BY as CLUSTERED_BY
+from tierline.sources.tables import ZORDER_BY, conform, ensure_database, publish_table, table_properties
 from tierline.sources.versioned import ChangeTable
 
 DATABASE = "retail"
@@ -77,9 +78,12 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def publish(self, df: DataFrame, table: str) -> DataFrame:
+    def publish(
+        self, df: DataFrame, table: str, laid_out: bool = False, check: Callable[[], None] | None = None
+    ) -> DataFrame:
         """Store ``df`` as ``table`` with its comment and layout; the table read back."""
-        publish_table(self.spark, df, self.name(table), self.root, COMMENTS.get(table), CLUSTER_BY.get(table, ()))
+        keys = CLUSTER_BY.get(table, ())
+        publish_table(self.spark, df, self.name(table), self.root, COMMENTS.get(table), keys, None, laid_out, check)
         return self.spark.table(self.name(table))
 
     def location(self, table: str) -> str:
@@ -103,17 +107,22 @@ def ingest(wh: Warehouse, raw: DataFrame, table: str) -> DataFrame:
 RULE_COUNTS = "dataset string, rule string, action string, checked_rows bigint, violations bigint"
 
 
-def store_cleansed(wh: Warehouse, table: str, derived: DataFrame, rules: Sequence[Rule], dataset: str) -> DataFrame:
+def store_cleansed(
+    wh: Warehouse, table: str, derived: DataFrame, rules: Sequence[Rule], dataset: str, placed: DataFrame | None = None
+) -> DataFrame:
     """Store the rows of ``derived`` that pass the drop rules as ``table``; the table read back.
 
-    The rules are counted over all rows first.  A broken fail rule stops the job
-    before anything is written; otherwise the counts are stored next to the
-    table as ``<table>_rule_counts``.
+    The rules are counted over all rows in the pass that writes the table.  If a fail
+    rule turns out broken, the table keeps its previous content; otherwise the counts
+    are stored next to it as ``<table>_rule_counts``.  ``placed`` is ``derived`` already
+    dealt over the files to write.
     """
-    counts = violation_counts(derived, rules, dataset).collect()  # one row per rule
-    raise_on_counts(counts, dataset)
-    stored = wh.publish(keep_passing(derived, rules), table)
-    wh.publish(wh.spark.createDataFrame(counts, RULE_COUNTS), f"{table}_rule_counts")
+    keys = [F.col(c).asc_nulls_first() for c in CLUSTER_BY[table]]
+    counter = RuleCounter(rules, dataset)
+    rows = counter.attached(derived.repartitionByRange(*keys) if placed is None else placed)
+    rows = keep_passing(rows, rules).sortWithinPartitions(*keys)
+    stored = wh.publish(rows, table, laid_out=True, check=lambda: raise_on_counts(counter.counts(), dataset))
+    wh.publish(wh.spark.createDataFrame(counter.counts(), RULE_COUNTS), f"{table}_rule_counts")
     return stored
 
 
@@ -128,8 +137,36 @@ def store_products(wh: Warehouse, bronze_products: DataFrame) -> DataFrame:
 
 
 def store_orders(wh: Warehouse, bronze_orders: DataFrame, clean_products: DataFrame) -> DataFrame:
+    """Store the priced orders; they are read and joined once, after a scan of their dates."""
     priced = silver.price_orders(bronze_orders, clean_products)
-    return store_cleansed(wh, "silver_orders_clean", priced, silver.order_rules(), "orders")
+    placed = layout.dealt_by_day(priced, bronze_orders, "order_date", "order_id")
+    return store_cleansed(wh, "silver_orders_clean", priced, silver.order_rules(), "orders", placed)
+
+
+# ---------------------------------------------------------------- quarantined orders
+
+def replay_quarantine(wh: Warehouse, clean_products: DataFrame) -> DataFrame:
+    """Move quarantined orders whose status is only miswritten into the silver orders; the rows moved.
+
+    Their status is put in lower case without spaces around it and priced like any
+    other order's.  They are appended first and leave the quarantine after that.  A
+    run that stops in between is made good by the next one: it leaves out orders that
+    the silver table has already, told by order_id and created_at, which only copies share.
+    """
+    spark, key = wh.spark, ["order_id", "created_at"]
+    quarantine, orders = spark.table(wh.name("orders_quarantine")), spark.table(wh.name("silver_orders_clean"))
+    status = F.lower(F.trim("status"))
+    repairable = F.coalesce((F.col("quantity") > 0) & status.isin(silver.VALID_STATUSES), F.lit(False))
+    repaired = silver.price_orders(quarantine.where(repairable).withColumn("status", status), clean_products)
+    # Copies of one order share a file, so that they become visible together.
+    location = work_path(spark, "replayed-orders")
+    repaired.repartition(*key).write.parquet(location)
+    moved = spark.read.schema(repaired.schema).parquet(location)
+    present = orders.join(moved.select(*key).distinct(), key, "left_semi").select(*key).distinct()
+    missing = moved.join(present, key, "left_anti").select(*orders.columns)
+    missing.repartition(*key).sortWithinPartitions(*CLUSTER_BY["silver_orders_clean"]).write.insertInto(wh.name("silver_orders_clean"))
+    wh.publish(quarantine.where(~repairable), "orders_quarantine")
+    return moved
 
 
 # ---------------------------------------------------------------- the full refresh
@@ -169,22 +206,21 @@ def full_refresh(
 # ---------------------------------------------------------------- layout rewrites
 
 def compact(wh: Warehouse, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite ``table`` into about total bytes / target files, keeping its clustering.
+    """Rewrite ``table`` into about total bytes / target files in the layout it has.
 
     The new files go to a fresh folder; readers switch only after the write
     has committed.  Returns the table read back.
     """
-    spark = wh.spark
+    spark, name = wh.spark, wh.name(table)
     _, total = layout.stored_bytes(spark, wh.location(table))
-    current = spark.table(wh.name(table))
-    rewritten = layout.compacted(current, layout.file_count_for(total, target_bytes), CLUSTER_BY.get(table, ()))
-    return _publish_laid_out(wh, rewritten, table)
-
-
-def _publish_laid_out(wh: Warehouse, df: DataFrame, table: str) -> DataFrame:
-    # The frame already carries its layout; publish it without re-clustering.
-    publish_table(wh.spark, df, wh.name(table), wh.root)
-    return wh.spark.table(wh.name(table))
+    files, properties = layout.file_count_for(total, target_bytes), table_properties(spark, name)
+    if ZORDER_BY in properties:
+        rewritten = layout.z_ordered(spark.table(name), properties[ZORDER_BY].split(","), files)
+    else:
+        keys = properties.get(CLUSTERED_BY)
+        rewritten = layout.compacted(spark.table(name), files, keys.split(",") if keys else ())
+    publish_table(spark, rewritten, name, wh.root)
+    return spark.table(name)
 
 
 def zorder(
@@ -195,7 +231,7 @@ def zorder(
     _, total = layout.stored_bytes(spark, wh.location(table))
     current = spark.table(wh.name(table))
     laid_out = layout.z_ordered(current, cols, layout.file_count_for(total, target_bytes))
-    publish_table(spark, laid_out, wh.name(table), wh.root, properties={"tierline.zorderBy": ",".join(cols)})
+    publish_table(spark, laid_out, wh.name(table), wh.root, properties={ZORDER_BY: ",".join(cols)})
     return spark.table(wh.name(table))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +119,25 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+# Table properties that tell how rows are laid out; new ones replace all of them.
+CLUSTER_BY = "tierline.clusterBy"
+ZORDER_BY = "tierline.zorderBy"
+
+
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+
+
+def _set_properties(spark: SparkSession, table: str, properties: dict[str, str]) -> None:
+    if properties:
+        assignments = ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items())
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({assignments})")
+
+
+def _columns(schema: StructType) -> list[tuple[str, DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -127,28 +146,52 @@ def publish_table(
     comment: str | None = None,
     cluster_by: Sequence[str] = (),
     properties: dict[str, str] | None = None,
+    laid_out: bool = False,
+    check: Callable[[], None] | None = None,
 ) -> str:
     """Write ``df`` as the new content of external Parquet table ``table``.
 
     Data goes to ``<root>/<name>/v<stamp>``; the catalog entry is switched only
-    after the write has committed.  Returns the new location.
+    after the write has committed and ``check``, if given, has not raised.  If the
+    columns have changed, a new entry takes the old one's place and keeps its
+    properties.  ``laid_out`` says that ``df`` is clustered already.  Returns the new location.
     """
     name = table.split(".")[-1]
     location = f"{root.rstrip('/')}/{name}/v{time.time_ns()}-{uuid.uuid4().hex[:6]}"
-    clustered(df, cluster_by).write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_string(location)}")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=location, source="parquet")
+    rows = df if laid_out else clustered(df, cluster_by)
+    rows.write.mode("errorifexists").parquet(location)
+    if check:
+        check()
     props = dict(properties or {})
     if comment is not None:
         props["comment"] = comment
     if cluster_by:
-        props["tierline.clusterBy"] = ",".join(cluster_by)
-    if props:
-        assignments = ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({assignments})")
+        props[CLUSTER_BY] = ",".join(cluster_by)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=location, source="parquet")
+        _set_properties(spark, table, props)
+        return location
+    layout = {CLUSTER_BY, ZORDER_BY}
+    stale = sorted(layout - props.keys()) if layout & props.keys() else []
+    if _columns(spark.table(table).schema) == _columns(df.schema):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_sql_string(location)}")
+        spark.catalog.refreshTable(table)
+        if stale:
+            spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(_sql_string, stale))})")
+        _set_properties(spark, table, props)
+        return location
+    earlier = spark.catalog.getTable(table)
+    if earlier.tableType != "EXTERNAL":
+        raise ValueError(f"{table} is not an external table; replacing it would delete its files")
+    # The new entry is complete before it gets the name.
+    kept = {k: v for k, v in table_properties(spark, table).items() if k not in stale}
+    if earlier.description:
+        kept["comment"] = earlier.description
+    successor = f"{table}_{uuid.uuid4().hex[:8]}"
+    spark.catalog.createTable(successor, path=location, source="parquet")
+    _set_properties(spark, successor, kept | props)
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
     return location
 
 
