@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tierline.operators import layout
 from tierline.operators.quality import ExpectationFailed
-from tierline.plans import audits, jobs, refresh
+from tierline.plans import audits, jobs, marts, refresh
 from tierline.plans.inputs import load, raw_table
 from tierline.session import work_path
 from tierline.sources import schemas
-from tierline.sources.tables import SchemaMismatch, publish_table, table_properties
+from tierline.sources.tables import SchemaMismatch, publish_table, read_in_ranges, table_properties
 from tierline.sources.versioned import ChangeTable
+from tierline.streaming.sinks import BatchFolders
 
 from conftest import data_root
 from helpers import assert_same_bag
@@ -209,6 +210,18 @@ def test_a_managed_table_is_not_replaced(spark, wh):
         publish_table(spark, spark.range(1), wh.name("owned"), wh.root)
 
 
+def test_zorder_stands_far_outliers_and_nulls(spark):
+    # A grid of ids with one far off and rows without one.
+    rows = spark.range(4096).select((F.col("id") % 64).alias("a"), F.shiftright("id", 6).alias("b"))
+    rows = rows.unionByName(spark.createDataFrame([(10**15, 1), (None, 2), (3, None)], "a long, b long"))
+    location = work_path(spark, "zorder")
+    layout.z_ordered(rows, ["a", "b"], 16).write.parquet(location)
+    assert_same_bag(spark.read.parquet(location).collect(), rows.collect())
+    ranges = layout.file_ranges(spark, location, ["a", "b"]).collect()
+    narrow = [r for r in ranges if r["a_max"] - r["a_min"] < 40 and r["b_max"] - r["b_min"] < 40]
+    assert len(ranges) == 16 and len(narrow) >= 12
+
+
 def test_compaction_keeps_a_z_order(spark, wh, source):
     wh.publish(jobs.silver_orders_clean(spark, source), "silver_orders_clean")
     total = layout.stored_bytes(spark, wh.location("silver_orders_clean"))[1]
@@ -277,3 +290,40 @@ def test_a_replay_that_stopped_halfway_is_completed(spark, wh, quarantined, monk
     assert _ids(spark, wh, "silver_orders_clean") == [1, 1, 2, 5] and _ids(spark, wh, "orders_quarantine") == [1, 1, 2, 3, 4, 6]
     refresh.replay_quarantine(wh, quarantined)
     assert _ids(spark, wh, "silver_orders_clean") == [1, 1, 2, 5] and _ids(spark, wh, "orders_quarantine") == [3, 4, 6]
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 50])
+def test_a_read_in_ranges_brings_every_row_once(spark, ranges):
+    # Repeated, extreme and missing ids.
+    ids = [None, None, -(1 << 63), 0, 0, 0, 5, 5, 7, (1 << 63) - 1] + list(range(20, 60))
+    rows = spark.createDataFrame([(i, "x") for i in ids], "k long, n string")
+    assert_same_bag(read_in_ranges(rows, "k", ranges).collect(), rows.collect())
+    assert read_in_ranges(rows.limit(0), "k", ranges).count() == 0
+
+
+def test_ingested_files_hold_one_range_each_without_a_shuffle(spark, wh, source):
+    refresh.ingest_in_ranges(wh, raw_table(spark, source, "bronze_orders"), "bronze_orders", "order_id", ranges=5)
+    found = layout.file_ranges(spark, wh.location("bronze_orders"), ["order_id"]).collect()
+    spans = sorted((r["order_id_min"], r["order_id_max"]) for r in found)
+    assert len(spans) == 5 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_a_new_day_adds_to_the_buyers_of_its_periods(spark):
+    # Made-up sales: customer 1 buys on both days, two orders have no known customer, ids lie far apart.
+    sales = lambda day, *ids: spark.createDataFrame([(dt.date(2025, 1, day), i) for i in ids], "order_date date, customer_id long")
+    buyers = BatchFolders(work_path(spark, "buyers"))
+    marts.add_daily_buyers(buyers, sales(1, 1, 1, 2, None, -7, 0), 0)
+    for _ in range(2):  # a repeated load replaces itself
+        marts.add_daily_buyers(buyers, sales(2, 1, 10**15, None), 1)
+    marts.add_daily_buyers(buyers, sales(1, 3, 2), 2)  # late orders of the first day
+    found = {(r["period"], str(r["period_start"])): (r["total_orders"], r["unique_customers"]) for r in marts.unique_buyers_by_period(buyers.read(spark)).collect()}
+    assert found == {
+        ("day", "2025-01-01"): (8, 5), ("day", "2025-01-02"): (3, 2), ("month", "2025-01-01"): (11, 6), ("year", "2025-01-01"): (11, 6)
+    }
+
+
+def test_files_of_a_replaced_table_are_told_apart(spark, source):
+    found = {r["state"]: r for r in jobs.orders_table_replacement(spark, source).collect()}
+    assert set(found) == {"read", "orphan"} and all(r["files"] > 0 and r["size_bytes"] > 0 for r in found.values())
+    assert found["read"]["total_rows"] == jobs.silver_orders_clean(spark, source).count()
+    assert found["orphan"]["total_rows"] == load(spark, source, "bronze_orders").count()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import data_file_predicate
@@ -63,45 +64,30 @@ def dealt_by_day(df: DataFrame, days: DataFrame, day: str, key: str, file_rows:
     return placed.select(*df.columns)
 
 
-def _scaled(col: str, lo, hi, bits: int) -> Column:
-    """Map ``col`` linearly onto 0 .. 2^bits - 1 using the column's min and max; NULL to 0."""
-    top = (1 << bits) - 1
-    if lo is None or hi is None or hi == lo:
-        return F.lit(0).cast("long")
-    span = F.lit(float(hi) - float(lo))
-    scaled = F.floor((F.col(col).cast("double") - F.lit(float(lo))) / span * F.lit(top)).cast("long")
-    return F.coalesce(F.least(F.greatest(scaled, F.lit(0)), F.lit(top)), F.lit(0).cast("long"))
+def z_ordered(df: DataFrame, cols: Sequence[str], num_files: int, bits: int = 10) -> DataFrame:
+    """``df`` range-partitioned into ``num_files`` files on the Z-order of ``cols``, sorted within each.
 
-
-def z_order_key(df: DataFrame, cols: Sequence[str], bits: int = 16) -> Column:
-    """The Z-order (Morton) value of ``cols``: their scaled bits interleaved.
-
-    Rows close in every column get close keys, so ranges of the key make files
-    that are narrow in each column at once.  Column ranges come from one
-    aggregate; the interleaving is plain shift and bit arithmetic, so it stays
-    in generated code.
+    Each numeric column is cut into 2^bits buckets of about as many rows, so a few
+    far outliers don't squeeze all others into one; NULL has a bucket of its own.
+    Interleaving the bits of the bucket numbers gives rows that are close in every
+    column close keys, and ranges of them make files narrow in each column at once.
     """
-    bounds = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-    scaled = [_scaled(c, bounds[f"lo{i}"], bounds[f"hi{i}"], bits) for i, c in enumerate(cols)]
-    z = F.lit(0).cast("long")
-    width = len(cols)
-    for b in range(bits):
-        for i, s in enumerate(scaled):
-            bit = F.shiftright(s, b).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(bit, b * width + i))
-    return z
-
-
-def z_ordered(df: DataFrame, cols: Sequence[str], num_files: int, bits: int = 16) -> DataFrame:
-    """``df`` range-partitioned into ``num_files`` files on its Z-order key, sorted within each."""
-    key = z_order_key(df, cols, bits)
-    return (
-        df.withColumn("_z", key)
-        .repartitionByRange(num_files, F.col("_z"))
-        .sortWithinPartitions("_z")
-        .drop("_z")
+    buckets = [f"_bucket{i}" for i in range(len(cols))]
+    cut = QuantileDiscretizer(
+        inputCols=list(cols), outputCols=buckets, numBuckets=1 << bits, relativeError=0.25 / (1 << bits), handleInvalid="keep"
     )
+    if not df.take(1):
+        return df.coalesce(1)
+    cut = cut.fit(df)
+    # A column of few values has fewer buckets: spread their numbers over all bits.
+    steps = [(1 << bits) / (len(borders) - 1) for borders in cut.getSplitsArray()]
+    z = F.lit(0).cast("long")
+    for b in range(bits + 1):  # one more for the bucket of NULL
+        for i, (bucket, step) in enumerate(zip(buckets, steps)):
+            bit = F.shiftright((F.col(bucket) * step).cast("long"), b).bitwiseAND(F.lit(1))
+            z = z.bitwiseOR(F.shiftleft(bit, b * len(cols) + i))
+    keyed = cut.transform(df).withColumn("_z", z)
+    return keyed.repartitionByRange(num_files, "_z").sortWithinPartitions("_z").select(*df.columns)
 
 
 def file_ranges(spark: SparkSession, location: str, cols: Sequence[str]) -> DataFrame:

@@ -20,6 +20,7 @@ from tierline.plans.inputs import load, raw_table, table_path
 from tierline.sources import schemas
 from tierline.streaming import pipelines
 from tierline.streaming.pipelines import StreamPaths
+from tierline.streaming.sinks import BatchFolders
 from tierline.streaming.sources import parquet_stream
 from tierline.session import work_path
 
@@ -133,6 +134,17 @@ def approx_product_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.approx_product_buyers(_silver_orders(spark, source_dir))
 
 
+def unique_buyers_by_period(
+    spark: SparkSession, source_dir: str, since: dt.date = dt.date(2025, 12, 1), location: str | None = None
+) -> DataFrame:
+    """Store the buyers of each day, those from ``since`` on as a later load; buyers per day, month and year."""
+    buyers = BatchFolders(location or work_path(spark, "daily-buyers"))
+    completed, new = silver.completed_orders(_silver_orders(spark, source_dir)), F.col("order_date") >= F.lit(since)
+    for number, rows in enumerate((completed.where(~new), completed.where(new))):
+        marts.add_daily_buyers(buyers, rows, number)
+    return marts.unique_buyers_by_period(buyers.read(spark))
+
+
 # ---------------------------------------------------------------- feed audits
 
 def orders_latest_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -404,9 +416,18 @@ def ingest_bronze_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.ingest(_warehouse(spark), raw_table(spark, source_dir, "bronze_products"), "bronze_products")
 
 
-def ingest_bronze_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the order feed; the table is laid out in order_id ranges, one per file."""
-    return refresh.ingest(_warehouse(spark), raw_table(spark, source_dir, "bronze_orders"), "bronze_orders")
+def ingest_bronze_orders(spark: SparkSession, source_dir: str, ranges: int = 8) -> DataFrame:
+    """Store the order feed, read in parallel ranges of order_id."""
+    raw = raw_table(spark, source_dir, "bronze_orders")
+    return refresh.ingest_in_ranges(_warehouse(spark), raw, "bronze_orders", "order_id", ranges)
+
+
+def orders_table_replacement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the raw orders and then, under the same name, the silver ones; the files read and those left behind."""
+    wh, table = _warehouse(spark), employees.table_name("orders")
+    for rows in (load(spark, source_dir, "bronze_orders"), _silver_orders(spark, source_dir)):
+        wh.publish(rows, table)
+    return refresh.file_states(wh, table)
 
 
 def _raw_retail(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tierline.functions import lit_utc_timestamp, ratio_money
+from tierline.functions import lit_utc_timestamp, normalize_path, ratio_money
 from tierline.operators import changes as ops
-from tierline.operators import layout
+from tierline.operators import files, layout
 from tierline.operators.dedup import latest_per_key
 from tierline.operators.quality import DROP, Rule, RuleCounter, keep_passing, raise_on_counts, rules_with
 from tierline.plans import gold, silver
 from tierline.session import shared_dir, work_path
 from tierline.sources import schemas
 from tierline.sources.tables import CLUSTER_BY as CLUSTERED_BY
-from tierline.sources.tables import ZORDER_BY, conform, ensure_database, publish_table, table_properties
+from tierline.sources.tables import ZORDER_BY, conform, ensure_database, publish_table, read_in_ranges, table_properties
 from tierline.sources.versioned import ChangeTable
 
 DATABASE = "retail"
@@ -102,6 +102,12 @@ def ingest(wh: Warehouse, raw: DataFrame, table: str) -> DataFrame:
     return wh.publish(conform(raw, BRONZE_SCHEMAS[table]), table)
 
 
+def ingest_in_ranges(wh: Warehouse, raw: DataFrame, table: str, key: str, ranges: int) -> DataFrame:
+    """Like :func:`ingest`, but read in parallel ranges of ``key``; every file holds rows of one range."""
+    rows = read_in_ranges(conform(raw, BRONZE_SCHEMAS[table]), key, ranges)
+    return wh.publish(rows.sortWithinPartitions(F.col(key).asc_nulls_first()), table, laid_out=True)
+
+
 # ---------------------------------------------------------------- silver
 
 RULE_COUNTS = "dataset string, rule string, action string, checked_rows bigint, violations bigint"
@@ -203,6 +209,24 @@ def full_refresh(
     return wh.spark.createDataFrame(counts, REFRESH_RESULT), wh.spark.createDataFrame(rules, RULE_COUNTS)
 
 
+# ---------------------------------------------------------------- stored files
+
+def file_states(wh: Warehouse, table: str) -> DataFrame:
+    """Files, bytes and rows in the storage of ``table``: those that it reads, and orphans left by earlier versions."""
+    spark, folder = wh.spark, f"{wh.root}/{table}"
+    stored = files.data_files(files.list_objects(spark, folder)).select("path", "size_bytes")
+    live = files.live_files_of(spark, table, spark.table(wh.name(table))).select(normalize_path(F.col("path")).alias("path"))
+    # Versions may have no column in common: count rows without reading any.
+    every = spark.read.schema("none int").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").parquet(folder)
+    rows = every.groupBy(normalize_path(F.col("_metadata.file_path")).alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    found = stored.join(live.withColumn("live", F.lit(True)), "path", "left").join(rows, "path", "left")
+    found = found.groupBy(F.when(F.col("live"), "read").otherwise("orphan").alias("state")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("size_bytes"), F.sum("n").alias("total_rows")
+    )
+    states = spark.createDataFrame([("read",), ("orphan",)], "state string")
+    return states.join(found, "state", "left").fillna(0)
+
+
 # ---------------------------------------------------------------- layout rewrites
 
 def compact(wh: Warehouse, table: str, target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
@@ -213,12 +237,12 @@ def compact(wh: Warehouse, table: str, target_bytes: int = layout.TARGET_FILE_BY
     """
     spark, name = wh.spark, wh.name(table)
     _, total = layout.stored_bytes(spark, wh.location(table))
-    files, properties = layout.file_count_for(total, target_bytes), table_properties(spark, name)
+    num_files, properties = layout.file_count_for(total, target_bytes), table_properties(spark, name)
     if ZORDER_BY in properties:
-        rewritten = layout.z_ordered(spark.table(name), properties[ZORDER_BY].split(","), files)
+        rewritten = layout.z_ordered(spark.table(name), properties[ZORDER_BY].split(","), num_files)
     else:
         keys = properties.get(CLUSTERED_BY)
-        rewritten = layout.compacted(spark.table(name), files, keys.split(",") if keys else ())
+        rewritten = layout.compacted(spark.table(name), num_files, keys.split(",") if keys else ())
     publish_table(spark, rewritten, name, wh.root)
     return spark.table(name)
 

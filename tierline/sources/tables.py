@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,6 +102,25 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return conform(read_delivered(spark, path), schema)
 
 
+def read_in_ranges(df: DataFrame, column: str, ranges: int) -> DataFrame:
+    """``df`` read in up to ``ranges`` parallel ranges of ``column``, each row once.
+
+    Every range is a scan of its own with the borders as pushed filters, so each of its
+    tasks yields rows of that range only and no shuffle is needed to keep ranges
+    apart.  Where the rows come nearly in order, a range skips the row groups of the
+    others.  NULL belongs to the first range.
+    """
+    shares = [i / ranges for i in range(1, ranges)]
+    found = df.agg(F.percentile_approx(column, shares, 1000)).first()[0] if shares else None
+    borders = sorted(set(found or ()))
+    if not borders:
+        return df
+    value = F.col(column)
+    scans = [df.where(value.isNull() | (value < borders[0]))]
+    scans += [df.where((value >= low) & (value < high)) for low, high in zip(borders, borders[1:])]
+    return reduce(DataFrame.unionAll, [*scans, df.where(value >= borders[-1])])
+
+
 def clustered(df: DataFrame, cluster_by: Sequence[str], num_partitions: int | None = None) -> DataFrame:
     """Lay rows out so each output file covers a narrow range of the clustering keys.
 
