@@ -44,23 +44,25 @@ def compacted(df: DataFrame, num_files: int, cluster_by: Sequence[str] = ()) ->
 
 
 def dealt_by_day(df: DataFrame, days: DataFrame, day: str, key: str, file_rows: int = 5_000_000) -> DataFrame:
-    """``df`` dealt over partitions of about ``file_rows`` rows, each holding consecutive days.
+    """``df`` dealt over partitions of up to ``file_rows`` rows, each holding consecutive days.
 
     ``days`` has the column ``day`` of the same rows, or of a little more.  Counting it
     is all it takes to place the rows, while ranges would be drawn from a sample of
-    ``df``, which computes it once more.  A busy day is split by a hash of ``key``.
+    ``df``, which computes it once more.  A busy day is split by a hash of ``key``.  Few
+    rows make smaller partitions, so that all tasks have a share.
     """
     sizes = days.groupBy(day).agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1))
-    sizes = sizes.withColumn("before", F.coalesce(before, F.lit(0)))
-    first, last = F.col("before") / file_rows, (F.col("before") + F.col("n") - 1) / file_rows
     # One row per calendar date, however large the table is.
-    slots = sizes.select(day, F.floor(first).cast("int").alias("first"), F.floor(last).cast("int").alias("last")).collect()
-    if not slots:
+    sizes = sizes.select(day, "n", F.coalesce(before, F.lit(0)).alias("before")).collect()
+    if not sizes:
         return df.coalesce(1)
-    places = df.sparkSession.createDataFrame(slots, f"{day} {df.schema[day].dataType.simpleString()}, _first int, _last int")
+    spark, total = df.sparkSession, sizes[-1]["before"] + sizes[-1]["n"]
+    rows = min(file_rows, max(file_rows // 50, total // spark.sparkContext.defaultParallelism))
+    places = [(r[day], r["before"] // rows, (r["before"] + r["n"] - 1) // rows) for r in sizes]
+    places = spark.createDataFrame(places, f"{day} {df.schema[day].dataType.simpleString()}, _first int, _last int")
     slot = F.col("_first") + F.pmod(F.xxhash64(key), F.col("_last") - F.col("_first") + 1)
-    placed = df.join(F.broadcast(places), day, "left").repartitionById(slots[-1]["last"] + 1, slot.cast("int"))
+    placed = df.join(F.broadcast(places), day, "left").repartitionById((total - 1) // rows + 1, slot.cast("int"))
     return placed.select(*df.columns)
 
 
