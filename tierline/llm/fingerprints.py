@@ -1,19 +1,23 @@
 """SimHash fingerprints of documents, and a search for near ones, as plain DataFrame plans.
 
-Terms are pairs of neighbouring words.  Each term's 128-bit hash votes on the
-bits of the fingerprint with the term's weight; long terms weigh more, since
-pairs of short words are common to most texts of a language.  Similar texts
-differ in few bits.
-
-The search is exact: fingerprints are cut into blocks, and each table holds
-another choice of blocks that must be equal.  There are so many tables that two
-fingerprints within the radius meet in at least one.
+Terms are single words, so a changed word changes one term.  Each term's 128-bit
+hash votes on the bits of the fingerprint with the term's weight, its length: short
+words are common to most texts of a language.  Texts that share 80 % of their
+five-word runs rarely differ in more than 11 bits, other texts hardly ever in fewer
+than 20.
+
+The search is exact: fingerprints are cut into four blocks, and a table for each
+block lists them by it.  Two fingerprints within the radius differ in at most a
+quarter of it in some block, so all of them turn up when each block of a query is
+looked up with up to that many bits flipped.
 """
 
 from __future__ import annotations
 
 import math
 from itertools import combinations
+from operator import or_
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from tierline.llm.storage import stored
 
 BITS = 128
-_SPACE, _WORD = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
-# Each match takes one word; its first group reaches over the next word as well.
-_TERMS = rf"(?=({_WORD}++(?:{_SPACE}++{_WORD}++)?+)){_WORD}++"
+BLOCK_BITS = 32
+RADIUS = 11
+MAX_WEIGHT = 10
+_WORD = r"[^\x20\x09-\x0D]++"
 # Two 32-bit counters in one long: bits i and i + 32 of a hash.
 _LANES = 0x0000000100000001
 
@@ -53,13 +58,13 @@ def fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     term.
     """
     rest = [c for c in docs.columns if c != text]
-    terms = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERMS), F.lit(1))
+    terms = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), F.lit(0))
     term = docs.select(*rest, F.explode(F.when(F.size(terms) > 0, terms).otherwise(F.array(F.lit("")))).alias("term"))
     hashed = term.select(
         *rest,
         F.xxhash64("term").alias("a"),
         F.xxhash64("term", F.lit(1)).alias("b"),
-        (1 + (F.length("term") > 8).cast("long") + (F.length("term") > 13).cast("long")).alias("weight"),
+        F.greatest(F.lit(1), F.least(F.length("term"), F.lit(MAX_WEIGHT))).cast("long").alias("weight"),
     )
     summed = hashed.groupBy(*rest).agg(F.sum("weight").alias("total"), *_votes("a"), *_votes("b"))
     return summed.select(*rest, _bits("a").alias("high"), _bits("b").alias("low"))
@@ -75,32 +80,32 @@ def likeness(bits: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(bits * F.lit(math.pi / BITS)))
 
 
-def _blocks(radius: int) -> list[Column]:
-    """Keys of all tables: every choice of two from ``radius`` + 2 blocks of bits."""
-    count = radius + 2
-    edges = [BITS * i // count for i in range(count + 1)]
+def _blocks(high: str = "high", low: str = "low") -> list[Column]:
+    return [F.shiftrightunsigned(half, shift).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for half in (high, low) for shift in (BLOCK_BITS, 0)]
 
-    def block(i: int) -> Column:
-        parts = []
-        for name, base in (("high", 64), ("low", 0)):
-            start, end = max(edges[i], base) - base, min(edges[i + 1], base + 64) - base
-            if start < end:
-                parts.append(F.shiftrightunsigned(name, start).bitwiseAND(F.lit((1 << end - start) - 1 if end - start < 64 else -1)))
-        return F.xxhash64(*parts)
 
-    return [F.xxhash64(F.lit(n), block(i), block(j)) for n, (i, j) in enumerate(combinations(range(count), 2))]
+def _flips(most: int) -> Column:
+    """All ways to flip up to ``most`` bits of a block."""
+    ways = (reduce(or_, (1 << bit for bit in bits), 0) for n in range(most + 1) for bits in combinations(range(BLOCK_BITS), n))
+    return F.array(*[F.lit(way).cast("long") for way in ways])
 
 
-def within_radius(queries: DataFrame, table: DataFrame, radius: int = 3) -> DataFrame:
+def within_radius(queries: DataFrame, table: DataFrame, radius: int = RADIUS) -> DataFrame:
     """All pairs of distinct fingerprints of ``queries`` and ``table`` that differ in at most ``radius`` bits.
 
     Both have the columns ``high`` and ``low``; the result adds ``near_high``,
     ``near_low`` and ``bits``.  Equal fingerprints count once, so copies make no pairs.
     """
-    keyed = lambda df: df.select("high", "low").distinct().select("high", "low", F.explode(F.array(*_blocks(radius))).alias("block"))
+    flipped = radius // len(_blocks())
+    keyed = lambda df: df.select("high", "low").distinct().select("high", "low", F.posexplode(F.array(*_blocks())).alias("number", "block"))
     near = keyed(table).withColumnsRenamed({"high": "near_high", "low": "near_low"})
+    asked = keyed(queries).withColumn("flip", F.explode(_flips(flipped)))
+    asked = asked.select("high", "low", "number", F.col("block").bitwiseXOR(F.col("flip")).alias("block"))
     bits = distance((F.col("high"), F.col("low")), (F.col("near_high"), F.col("near_low")))
-    return keyed(queries).join(near, "block").where(bits <= radius).select("high", "low", "near_high", "near_low", bits.alias("bits")).distinct()
+    # A pair that meets in several blocks counts in the first of them.
+    apart = [F.bit_count(a.bitwiseXOR(b)) > flipped for a, b in zip(_blocks(), _blocks("near_high", "near_low"))]
+    first = reduce(Column.__and__, [(F.col("number") <= i) | far for i, far in enumerate(apart)])
+    return asked.join(near, ["number", "block"]).where((bits <= radius) & first).select("high", "low", "near_high", "near_low", bits.alias("bits"))
 
 
 def following(keys: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def document_fingerprints(spark: SparkSession, folder: str, radius: int = 3) -> DataFrame:
+def document_fingerprints(spark: SparkSession, folder: str, radius: int = fingerprints.RADIUS) -> DataFrame:
     """Fingerprints of every document and of the same text with its last quarter replaced.
 
     The replacement is the beginning of the document with the next larger id.
