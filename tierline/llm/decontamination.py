@@ -2,9 +2,11 @@
 
 A window as long as an item is laid wherever the document shares a word run with
 it.  The window's SimHash is looked up among those of all items in a multi-index:
-fingerprints are cut into bytes, and two within the radius agree in at least one
-byte up to a few bits, so none is missed.  The exact weighted similarity of the
-word runs then decides.
+fingerprints are cut into blocks, and two within the radius agree in at least one
+block up to three bits, so none is missed.  Texts of the least similarity that counts
+differ in 39 of 256 bits on average and hardly ever in more than 63, unrelated ones in
+about 128, so hardly any false one is left for the exact weighted similarity of the
+word runs, which decides.
 
 Windows without any common run would have a similarity of zero, so leaving them
 out loses nothing.
@@ -22,21 +24,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.hashing import NOT_ALPHANUMERIC, Words, shingles, text_chunks, words
+from tierline.llm.hashing import NOT_ALPHANUMERIC, Words, mix, shingles, text_chunks, words
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 23
+RADIUS = 63
 #: Items and characters that are held in memory at a time; larger benchmarks take several scans.
 BLOCK_ITEMS, BLOCK_CHARS = 50_000, 1 << 24
 
-_BIT = np.arange(64, dtype=np.uint64)
+_BLOCKS = 16  # of 16 bits
+_SEEDS = mix(np.arange(1, _BLOCKS // 4 + 1, dtype=np.uint64))
+# Every way to flip so many bits of a block that one block of two fingerprints within the radius must match.
+_FLIPS = np.flatnonzero(np.bitwise_count(np.arange(1 << 16)) <= RADIUS // _BLOCKS)
 
 
-def simhash(runs: np.ndarray) -> int:
-    """The majority of the bits of the runs' hashes; repeated runs weigh more."""
-    ones = (runs[:, None] >> _BIT & np.uint64(1)).sum(0)
-    return int(np.sum((2 * ones > len(runs)).astype(np.uint64) << _BIT))
+def simhash(runs: np.ndarray) -> np.ndarray:
+    """The majority of the bits of the runs' hashes, as blocks; repeated runs weigh more."""
+    bits = np.unpackbits(mix(runs[:, None] ^ _SEEDS).view(np.uint8), axis=1)
+    return np.packbits(2 * bits.sum(0) > len(runs)).view(np.uint16)
+
+
+class Fingerprints:
+    """A multi-index over fingerprints: for each block, their numbers sorted by its value."""
+
+    def __init__(self, prints: np.ndarray):
+        self.prints = prints.reshape(-1, _BLOCKS)
+        self.order = np.argsort(self.prints, axis=0, kind="stable").T.ravel()
+        values = np.arange(1 << 16)
+        starts = [np.searchsorted(np.sort(block), values) + i * len(block) for i, block in enumerate(self.prints.T)]
+        self.starts = np.append(np.concatenate(starts), self.prints.size)
+
+    def within_radius(self, fingerprint: np.ndarray) -> np.ndarray:
+        """The numbers of all fingerprints that differ from this one in at most ``RADIUS`` bits."""
+        at = ((fingerprint[:, None] ^ _FLIPS) + (np.arange(_BLOCKS) << 16)[:, None]).ravel()
+        begin, counts = self.starts[at], self.starts[at + 1] - self.starts[at]
+        begin, counts = begin[counts > 0], counts[counts > 0]
+        found = self.order[np.repeat(begin - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
+        return np.unique(found[np.bitwise_count(self.prints[found] ^ fingerprint).sum(1) <= RADIUS])
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -52,8 +76,7 @@ class Items:
     keys: list
     lengths: np.ndarray
     runs: list[Counter]
-    prints: np.ndarray
-    near_bytes: list[list[np.ndarray]]
+    prints: Fingerprints
     sizes: list[int]
     run: np.ndarray  # all runs of all items, sorted
     item: np.ndarray
@@ -73,20 +96,12 @@ class Items:
             if 0 < n < RUN_WORDS:
                 _, data, offsets = next(text_chunks(texts.slice(i, 1)))
                 all_runs[i] = shingles(words(data, offsets, NOT_ALPHANUMERIC), n)[0]
-        prints = np.array([simhash(r) if len(r) else 0 for r in all_runs], np.uint64)
-        distance = np.array([[(a ^ b).bit_count() for b in range(256)] for a in range(256)])
-        by_byte = prints[:, None] >> np.arange(0, 64, 8, dtype=np.uint64) & np.uint64(255)
-        near = [[np.flatnonzero(distance[v][by_byte[:, b].astype(int)] <= RADIUS // 8) for v in range(256)] for b in range(8)]
+        prints = Fingerprints(np.array([simhash(r) for r in all_runs], np.uint16))
         counts = [len(r) for r in all_runs]
         run = np.concatenate([np.zeros(0, np.uint64), *all_runs])
         item, place = np.repeat(np.arange(len(counts)), counts), np.concatenate([np.zeros(0, int), *map(np.arange, counts)])
         order = np.argsort(run, kind="stable")
-        return Items(keys, np.array(lengths), [Counter(r.tolist()) for r in all_runs], prints, near, sorted({s for s in sizes if s}), run[order], item[order], place[order])
-
-    def within_radius(self, fingerprint: int) -> np.ndarray:
-        candidates = np.unique(np.concatenate([self.near_bytes[b][fingerprint >> 8 * b & 255] for b in range(8)]))
-        bits = self.prints[candidates] ^ np.uint64(fingerprint)
-        return candidates[np.bitwise_count(bits) <= RADIUS]
+        return Items(keys, np.array(lengths), [Counter(r.tolist()) for r in all_runs], prints, sorted({s for s in sizes if s}), run[order], item[order], place[order])
 
     def matches(self, found: Words) -> Iterator[tuple[int, int, int, int, float]]:
         """Text, item, first word, number of words and similarity of every near copy's best window."""
@@ -107,7 +122,7 @@ class Items:
                 if not len(window):
                     continue
                 weighted = Counter(window.tolist())
-                for i in self.within_radius(simhash(window)).tolist():
+                for i in self.prints.within_radius(simhash(window)).tolist():
                     score = similarity(weighted, self.runs[i])
                     if score >= SIMILARITY and score > best.get((t, i), (0.0,))[0]:
                         best[t, i] = score, begin, length
@@ -162,6 +177,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
 
     Rows without a key go by a hash of their text.
     """
-    named = docs.withColumn("_key", F.coalesce(key, F.xxhash64(text), F.lit(0)))
-    found = leaks(named, benchmark, "_key", text=text).select("_key").distinct()
-    return named.join(found, "_key", "left_anti").select(*docs.columns)
+    named = docs.select(F.coalesce(key, F.xxhash64(text), F.lit(0)).alias("name"), F.struct("*").alias("row"))
+    found = leaks(named.select("name", f"row.{text}"), benchmark, "name", text=text).select("name").distinct()
+    return named.join(found, "name", "left_anti").select("row.*")
