@@ -93,3 +93,9 @@ def test_every_document(spark, size):
         expected.append((str(doc), hashlib.sha256(joined.encode()).hexdigest()))
     found = [(str(r.doc_id), r.base_sha256) for r in jobs.personal_data_spans(spark, folder).collect()]
     assert sorted(found) == sorted(expected)
+
+
+def test_context_words_are_whole_words():
+    """Made-up phone number."""
+    scores = [pii.find_spans(f"{before} +1 555 010 0199 00")[0][3] for before in ("Basically", "Call", "telephone:")]
+    assert scores == [0.7, 0.95, 0.95]

@@ -45,13 +45,17 @@ _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
 CONTEXT_CHARS = 40
+# Whole words: "basically" does not speak of a call.
 _CONTEXT = {
-    "email": re.compile(r"mail|contact|write to|courriel|correo", re.I),
-    "ip": re.compile(r"\bip\b|address|server|host|login", re.I),
-    "card": re.compile(r"card|visa|credit|payment|karte|carte|tarjeta", re.I),
-    "phone": re.compile(r"phone|call|tel|mobile|fax|contact", re.I),
-    "iban": re.compile(r"iban|account|bank|konto|compte|cuenta", re.I),
-    "ssn": re.compile(r"ssn|social security|tax id", re.I),
+    kind: re.compile(rf"(?<![a-z])(?:{words})(?![a-z])", re.I)
+    for kind, words in {
+        "email": "e?mails?|contact|write to|courriel|correo",
+        "ip": "ip|address|server|host|login",
+        "card": "cards?|visa|credit|payments?|(?:kredit)?karte|carte|tarjeta",
+        "phone": "(?:tele)?phone|call(?:s|ed|ing)?|tel|mobile|fax|contact",
+        "iban": "iban|account|bank|konto|compte|cuenta",
+        "ssn": "ssn|social security|tax id",
+    }.items()
 }
 # Score without and with a context word; a social security number needs one.
 _SCORES = {"email": (0.9, 1.0), "ip": (0.6, 0.9), "card": (0.8, 1.0), "phone": (0.7, 0.95), "iban": (0.9, 1.0), "ssn": (0.0, 0.85)}
