@@ -105,7 +105,8 @@ def within_radius(queries: DataFrame, table: DataFrame, radius: int = RADIUS) ->
     # A pair that meets in several blocks counts in the first of them.
     apart = [F.bit_count(a.bitwiseXOR(b)) > flipped for a, b in zip(_blocks(), _blocks("near_high", "near_low"))]
     first = reduce(Column.__and__, [(F.col("number") <= i) | far for i, far in enumerate(apart)])
-    return asked.join(near, ["number", "block"]).where((bits <= radius) & first).select("high", "low", "near_high", "near_low", bits.alias("bits"))
+    # Spark does not foresee how many rows the flips make, and would send them to every task.
+    return asked.hint("merge").join(near, ["number", "block"]).where((bits <= radius) & first).select("high", "low", "near_high", "near_low", bits.alias("bits"))
 
 
 def following(keys: DataFrame) -> DataFrame:
