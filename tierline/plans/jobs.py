@@ -212,6 +212,12 @@ def customer_signup_cohorts(spark: SparkSession, source_dir: str, as_of: dt.date
     return marts.customer_signup_cohorts(silver.silver_customers_clean(latest, as_of), _silver_orders(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str, as_of: dt.date = silver.AS_OF) -> DataFrame:
+    """Completed sales by country (latest record per customer), category and month, with all subtotals."""
+    latest = audits.latest_customers(load(spark, source_dir, "bronze_customers"))
+    return marts.sales_cube(_silver_orders(spark, source_dir), silver.silver_customers_clean(latest, as_of))
+
+
 # ---------------------------------------------------------------- orders over time
 
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
