@@ -1,8 +1,12 @@
-"""Held-out text of the trusted kind is kept, noise is not; probabilities add up."""
+"""Held-out text of the trusted kind is kept, noise is not; perplexities equal those of a plain model."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tierline.llm import quality
@@ -37,17 +41,52 @@ def test_noise_is_dropped(spark, texts):
     assert quality.judged(docs.limit(0), labels).count() == 0
 
 
-def test_probabilities_add_up_after_any_word(spark, texts):
-    model = quality.train(spark.createDataFrame([(t,) for t in texts if "%" not in t], "text string"))
-    for before in (model.context[0], model.context[5], np.uint64(12345)):
-        known = 10.0 ** model.log_probabilities(np.full(len(model.word), before), model.word)
-        assert 0.9 < known.sum() <= 1.001
+def plain_perplexities(trusted, texts):
+    """Interpolated modified Kneser-Ney over word pairs, counted in dictionaries."""
+    marked = lambda text: ["<s>", *text.lower().split(), "</s>"]
+    pairs = Counter(p for t in trusted if t.split() for p in pairwise(marked(t)))
+    after = Counter(b for _, b in pairs)
 
+    def discount(counts):
+        t = [sum(n == i for n in counts.values()) + 1 for i in range(1, 5)]
+        y = t[0] / (t[0] + 2 * t[1])
+        return lambda n: min(max(min(n, 3) - (min(n, 3) + 1) * y * t[min(n, 3)] / t[min(n, 3) - 1], 0.1), min(n, 3) - 0.1)
+
+    d1, d2, total = discount(after), discount(pairs), len(pairs)
+    floor = sum(map(d1, after.values())) / total / (len(after) + 1)
+    n_context, taken = Counter(), Counter()
+    for (a, _), n in pairs.items():
+        n_context[a] += n
+        taken[a] += d2(n)
+
+    def probability(a, b):
+        low = (after[b] - d1(after[b])) / total + floor if b in after else floor
+        if a not in n_context:
+            return low
+        high = (pairs[a, b] - d2(pairs[a, b])) / n_context[a] if (a, b) in pairs else 0.0
+        return high + taken[a] / n_context[a] * low
+
+    logs = [[math.log(probability(a, b)) for a, b in pairwise(marked(t))] if t and t.split() else [] for t in texts]
+    return [math.exp(-sum(x) / len(x)) if x else None for x in logs]
 
-def test_pairs_stay_within_texts():
-    import pyarrow as pa
 
+@pytest.mark.parametrize("sent", [0, 50, 1 << 20])
+def test_perplexities_equal_a_plain_model(spark, texts, monkeypatch, sent):
+    """However many terms are sent to the tasks instead of joined."""
+    monkeypatch.setattr(quality, "SENT", sent)
+    trusted = [*texts[1:200:2], "", " "]
+    asked = [*texts[200:260], texts[1], texts[1], texts[1].upper(), None, "", "unseen", f"{texts[2]} unseen {texts[3]}"]
+    model = quality.train(spark.createDataFrame([(t,) for t in trusted], "text string"))
+    rows = quality.perplexities(spark.createDataFrame(list(enumerate(asked)), "i int, text string"), model).collect()
+    assert len(rows) == len(asked)
+    expected = plain_perplexities(trusted, asked)
+    for r in rows:
+        assert r.perplexity == (expected[r.i] if expected[r.i] is None else pytest.approx(expected[r.i], rel=1e-6))
+
+
+def test_pairs_stay_within_texts():
     _, data, offsets = next(text_chunks(pa.array(["a b", "", "a"])))
-    before, after, _ = quality.pairs(data, offsets)
-    a = words(data, offsets).hashes[0]
-    assert before.tolist() == [1, int(a), 1] and after[0] == after[2] == a
+    marked, pairs, first = quality.chains(data, offsets)
+    a, b = words(data, offsets).hashes[:2].tolist()
+    assert marked.tolist() == [1, a, b, 2, 1, a, 2] and first.tolist() == [0, 4, 4, 7]
+    assert (pairs == 0).tolist() == [False, False, False, True, False, False, True] and pairs[0] == pairs[4]

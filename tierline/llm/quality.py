@@ -1,10 +1,11 @@
 """Document quality by the perplexity of a modified Kneser-Ney model of trusted text.
 
-Word and word-pair counts of the trusted documents are summed by hash and joined
-with the counts of their contexts and continuations, which gives the discounted
-probability of each pair.  A document passes if its perplexity lies between two
-quantiles of the trusted documents in its language: text far above them is
-noise, text far below them repeats itself.
+Word pairs of all trusted documents are counted by hash and joined with the counts
+of their contexts and continuations, which gives the discounted probability of each
+pair.  The model stays a table: every document's words and pairs are looked up in it
+by a join on their hashes, and their logarithms are summed by document.  A document
+passes if its perplexity lies between two quantiles of the trusted documents in its
+language: text far above them is noise, text far below them repeats itself.
 """
 
 from __future__ import annotations
@@ -16,62 +17,61 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from tierline.llm.hashing import mix, text_chunks, words
 from tierline.llm.storage import stored
 
-#: At most so many trusted documents train the model, the lowest by hash; that bounds the model's size.
-TRUSTED_DOCUMENTS = 5000
+#: So many of the most frequent words and pairs are sent to every task, which spares
+#: the join its hot keys; all others are joined.
+SENT = 1 << 20
 QUANTILES = (0.005, 0.98)
 
-_START = np.uint64(1)
+_START, _END = np.uint64(1), np.uint64(2)
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's predecessor (a mark for a text's first), the words, and where texts begin."""
+def chains(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's words between a start and an end mark, the pair that each begins, and where texts begin.
+
+    Texts without words have no marks.  An end mark begins no pair; its place holds 0.
+    """
     found = words(data, offsets)
-    before = np.concatenate([[_START], found.hashes[:-1]]) if len(found.hashes) else found.hashes
-    begins = found.first[:-1][np.diff(found.first) > 0]
-    before[begins] = _START
-    return before, found.hashes, found.first
+    sizes = np.diff(found.first)
+    first = np.concatenate([[0], np.cumsum(np.where(sizes > 0, sizes + 2, 0))])
+    marked = np.full(first[-1], _END)
+    marked[np.arange(len(found.hashes)) + np.repeat(first[:-1] - found.first[:-1] + 1, sizes)] = found.hashes
+    marked[first[:-1][sizes > 0]] = _START
+    pairs = np.zeros(len(marked), np.uint64)
+    pairs[:-1] = mix(marked[:-1] * _PAIR + marked[1:])
+    pairs[first[1:][sizes > 0] - 1] = 0
+    return marked, pairs, first
 
 
 @dataclass
 class Model:
-    """Log10 probabilities of known pairs; the back-off weight of contexts; log10 probabilities of words."""
-
-    pair: np.ndarray
-    pair_log: np.ndarray
-    context: np.ndarray
-    context_log: np.ndarray
-    word: np.ndarray
-    word_log: np.ndarray
-    unknown_log: float
+    """``terms`` holds ``hash``, ``value`` and ``n``, the frequency, of every trusted word and pair.
 
-    def log_probabilities(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        def look_up(table: np.ndarray, values: np.ndarray, keys: np.ndarray, other: np.ndarray | float) -> np.ndarray:
-            if not len(table):
-                return np.broadcast_to(other, len(keys))
-            at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-            return np.where(table[at] == keys, values[at], other)
+    A text's log10 probability is ``unknown`` for each word and the end, plus the
+    values of all its words, marks and pairs that the table holds.
+    """
 
-        rest = look_up(self.word, self.word_log, after, self.unknown_log) + look_up(self.context, self.context_log, before, 0.0)
-        return look_up(self.pair, self.pair_log, mix(before * _PAIR + after), rest)
+    terms: DataFrame
+    unknown: float
 
 
 def train(trusted: DataFrame, text: str = "text") -> Model:
-    """Fit the model to ``trusted`` documents, whose number the caller bounds."""
+    """Count all ``trusted`` documents and store their terms."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_chunks(batch["text"]):
-                before, after, _ = pairs(data, offsets)
-                yield pa.RecordBatch.from_arrays([pa.array(before.view(np.int64)), pa.array(after.view(np.int64))], names=["a", "b"])
+                marked, pairs, _ = chains(data, offsets)
+                at = np.flatnonzero(pairs)
+                columns = [pa.array(x.view(np.int64)) for x in (marked[at], marked[at + 1], pairs[at])]
+                yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "hash"])
 
-    counts = trusted.select(F.col(text).alias("text")).mapInArrow(run, "a long, b long")
-    counts = stored(counts.groupBy("a", "b").agg(F.count("*").alias("n")), "pair-counts")
+    counts = trusted.select(F.col(text).alias("text")).mapInArrow(run, "a long, b long, hash long")
+    counts = stored(counts.groupBy("a", "b", "hash").agg(F.count("*").alias("n")), "pair-counts")
     continued = counts.groupBy("b").agg(F.count("*").alias("n"))
 
     def discounts(frame: DataFrame) -> list[float]:
@@ -87,42 +87,76 @@ def train(trusted: DataFrame, text: str = "text") -> Model:
     d1, d2 = discounts(continued), discounts(counts)
     total, distinct, rest = continued.agg(F.sum("n"), F.count("*"), F.sum(off(d1))).first()
     if not total:
-        none = np.zeros(0, np.uint64)
-        return Model(none, none.astype(float), none, none.astype(float), none, none.astype(float), -6.0)
+        return Model(counts.select("hash", F.lit(0.0).alias("value"), "n"), -6.0)
     floor = rest / total / (distinct + 1)
-    word = continued.select("b", ((F.col("n") - off(d1)) / total + floor).alias("p_b"))
-    context = counts.groupBy("a").agg(F.sum("n").alias("n_a"), (F.sum(off(d2)) / F.sum("n")).alias("weight"))
-    joined = counts.join(context, "a").join(word, "b")
-    pair = joined.select("a", "b", ((F.col("n") - off(d2)) / F.col("n_a") + F.col("weight") * F.col("p_b")).alias("p"))
-
-    def table(frame: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        rows = frame.toArrow()
-        *keys, values = (c.to_numpy() for c in rows.columns)
-        key = keys[0].view(np.uint64) if len(keys) == 1 else mix(keys[0].view(np.uint64) * _PAIR + keys[1].view(np.uint64))
-        order = np.argsort(key)
-        return key[order], np.log10(values[order]).astype(np.float32)
-
-    return Model(*table(pair), *table(context.select("a", "weight")), *table(word), float(np.log10(floor)))
+    after = continued.select("b", ((F.col("n") - off(d1)) / total + floor).alias("p"))
+    before = counts.groupBy("a").agg(F.sum("n").alias("n"), (F.sum(off(d2)) / F.sum("n")).alias("weight"))
+    # The start mark follows nothing, and nothing follows the end mark.
+    both = before.join(after, F.col("a") == F.col("b"), "full")
+    both = both.select(F.coalesce("a", "b").alias("word"), F.coalesce("n", F.lit(total)).alias("n_word"), "weight", "p")
+    each = stored(both, "word-probabilities")
+    backed_off = F.col("weight") * F.col("p")
+    contexts, ends = each.select(F.col("word").alias("a"), "n_word", "weight"), each.select(F.col("word").alias("b"), "p")
+    ratio = ((F.col("n") - off(d2)) / F.col("n_word") + backed_off) / backed_off
+    pairs = counts.join(contexts, "a").join(ends, "b").select("hash", F.log10(ratio).alias("value"), "n")
+    share = F.coalesce(F.log10(F.col("p") / floor), F.lit(0.0)) + F.coalesce(F.log10("weight"), F.lit(0.0))
+    terms = pairs.union(each.select("word", share, "n_word"))
+    return Model(stored(terms, "language-model"), float(np.log10(floor)))
 
 
 def perplexities(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``text`` replaced by ``perplexity`` per word; null for texts without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = [c for c in docs.columns if c not in (text, "perplexity")]
-    schema = StructType([docs.schema[c] for c in rest]).add("perplexity", DoubleType())
+    """``docs`` with ``text`` replaced by ``perplexity`` per word; null for texts without words.
+
+    Rows are told apart by their place, so ``docs`` must keep its order when a part of it
+    is computed again, as a stored table does.
+    """
+    top = model.terms.orderBy(F.desc("n"), "hash").limit(SENT).select("hash", "value").toArrow()
+    hashes = top["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    shared = docs.sparkSession.sparkContext.broadcast((hashes[order], top["value"].to_numpy()[order]))
+    kept = [c for c in docs.columns if c not in (text, "perplexity")]
+    columns = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, values = shared.value
+        row = 0
         for batch in batches:
-            out = np.full(batch.num_rows, np.nan)
-            for row, data, offsets in text_chunks(batch[text]):
-                before, after, first = pairs(data, offsets)
-                sums = np.concatenate([[0.0], np.cumsum(shared.value.log_probabilities(before, after), dtype=float)])
-                n = np.diff(first)
-                mean = (sums[first[1:]] - sums[first[:-1]]) / np.maximum(n, 1)
-                out[row : row + len(n)] = np.where(n > 0, 10**-mean, np.nan)
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in rest], pa.array(out, from_pandas=True)], names=[*rest, "perplexity"])
-
-    return docs.select(*rest, text).mapInArrow(run, schema)
+            for at, data, offsets in text_chunks(batch["text"]):
+                marked, pairs, first = chains(data, offsets)
+                terms, first = np.stack([marked, pairs], 1).ravel(), 2 * first
+                place = np.minimum(np.searchsorted(hashes, terms), max(len(hashes) - 1, 0))
+                sent = hashes[place] == terms if len(hashes) else np.zeros(len(terms), bool)
+                n, full = len(first) - 1, np.diff(first) > 0
+                sums = np.zeros(n)
+                if full.any():
+                    sums[full] = np.add.reduceat(np.where(sent, values[place], 0.0) if len(hashes) else np.zeros(len(terms)), first[:-1][full])
+                left = ~sent & (terms != 0)
+                ends = np.concatenate([[0], np.cumsum(left)])[first].astype(np.int32)
+                tokens = np.diff(first) // 2 - full
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["row"].slice(at, n),
+                        pa.array(np.arange(row, row + n)),
+                        pa.array(tokens),
+                        pa.array(sums),
+                        pa.ListArray.from_arrays(pa.array(ends), pa.array(terms[left].view(np.int64))),
+                    ],
+                    names=["row", "place", "tokens", "sent", "rest"],
+                )
+                row += n
+
+    kind = columns.schema["row"].dataType.simpleString()
+    parts = columns.mapInArrow(run, f"row {kind}, place long, tokens long, sent double, rest array<long>")
+    place = F.shiftleft(F.spark_partition_id().cast("long"), 40) + F.col("place")
+    each = parts.select(place.alias("place"), F.struct("row", "tokens", "sent").alias("doc"), F.posexplode_outer("rest").alias("at", "hash"))
+    # A document's own columns travel with its first term; without terms, its place stands in for the hash.
+    each = each.select("place", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("doc")).alias("doc"), F.coalesce("hash", "place").alias("hash"))
+    found = each.join(model.terms.select("hash", "value"), "hash", "left").where("value is not null or doc is not null")
+    summed = found.groupBy("place").agg(F.first("doc", ignorenulls=True).alias("doc"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("joined"))
+    tokens = F.col("doc.tokens")
+    mean = (F.col("doc.sent") + F.col("joined")) / F.when(tokens > 0, tokens) + model.unknown
+    # Terms are summed in any order; rounding keeps the result of equal texts equal.
+    return summed.select("doc.row.*", F.round(F.pow(F.lit(10.0), -mean), 6).alias("perplexity"))
 
 
 def judged(docs: DataFrame, labels: DataFrame, key: str = "doc_id", language: str = "lang", text: str = "text", label: str = "quality") -> DataFrame:
@@ -131,15 +165,12 @@ def judged(docs: DataFrame, labels: DataFrame, key: str = "doc_id", language: st
     ``labels`` marks trusted keys with 1.  Languages without trusted documents are
     held to the limits of all languages.  Texts without words are not kept.
 
-    Half of the trusted keys may train the model; the other half, which it has never
+    Half of the trusted keys train the model; the other half, which it has never
     seen, gives the limits.
     """
     trusted = labels.where(F.col(label) == 1).select(key).where(F.col(key).isNotNull()).distinct()
     seen = F.xxhash64(F.lit("half"), key) % 2 == 0
-    order = trusted.where(seen).withColumn("order", F.xxhash64(key))
-    last = order.orderBy("order").limit(TRUSTED_DOCUMENTS).agg(F.max("order")).first()[0]
-    chosen = order.where(F.col("order") <= (last if last is not None else 0)).select(key)
-    model = train(docs.select(key, text).join(F.broadcast(chosen), key))
+    model = train(docs.select(key, text).join(trusted.where(seen), key))
     found = stored(perplexities(docs.select(key, language, text), model), "perplexities")
     low, high = (lambda q=q: F.percentile_approx("perplexity", q, 1000) for q in QUANTILES)
     known = found.join(trusted.where(~seen), key, "left_semi")
