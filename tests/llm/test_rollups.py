@@ -1,5 +1,13 @@
-"""Signed changes add up; a batch counts once."""
+"""Signed changes add up; a batch counts once; totals of a table equal a plain count."""
 
+import os
+from collections import Counter
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
+
+from tierline.llm import jobs
 from tierline.llm.rollups import TokenTotals, deletes, inserts, revisions
 from tierline.session import work_path
 
@@ -27,3 +35,16 @@ def test_unfinished_and_double_copies_are_ignored(spark):
     copy.write.parquet(f"{totals.root}/batch-1/zzz")
     copy.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{totals.root}/batch-2/unfinished")
     assert [tuple(r) for r in totals.totals().collect()] == [("a", "en", "t", 1, 5)]
+
+
+def test_totals_of_a_table_equal_a_plain_count(spark, tmp_path):
+    rows = [("a", "en", "Some plain words."), ("a", "en", "more"), ("a", None, "und noch  mehr"), (None, "en", None), (None, "en", ""), ("b", "de", "é 日本 " * 50)]
+    source, lang, text = zip(*rows, strict=True)
+    pq.write_table(pa.table({"source": source, "lang": lang, "text": text}), tmp_path / "documents.parquet")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    documents, tokens = Counter(), Counter()
+    for s, g, t in rows:
+        documents[s, g] += 1
+        tokens[s, g] += len(tokenizer.encode(t or "", add_special_tokens=False).ids)
+    found = {(r.source, r.lang): (r.documents, r.tokens) for r in jobs.token_totals(spark, str(tmp_path)).collect()}
+    assert found == {group: (n, tokens[group]) for group, n in documents.items()}

@@ -1,11 +1,13 @@
 """Held-out accuracy on made-up rude words, misspelt ones included, and odd rows."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
-from tierline.llm import toxicity
+from tierline.llm import jobs, toxicity
 
 
 def made_up(n: int, seed: int):
@@ -42,6 +44,35 @@ def test_few_toxic_labels_suffice(spark, monkeypatch):
     assert found[labels == 1].mean() > 0.5 and found[labels == 0].mean() < 0.05
 
 
+def test_the_job_catches_rare_toxic_text(spark, tmp_path):
+    """One in a hundred labels is toxic; documents without labels are judged as well."""
+    texts, labels = made_up(12000, 6)
+    take = np.concatenate([np.flatnonzero((labels == 0) | (np.arange(12000) % 200 == 1)), np.arange(300)])
+    labels, n = labels[take], len(take) - 300
+    ids = np.arange(len(take))
+    pq.write_table(pa.table({"doc_id": ids, "text": texts.take(pa.array(take))}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": ids[:n], "toxic": labels[:n]}), tmp_path / "labels.parquet")
+    rows = sorted(jobs.toxicity_scores(spark, str(tmp_path)).collect())
+    assert [r.doc_id for r in rows] == ids.tolist()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
+    assert all(r.predicted == (r.score >= 0.5) for r in rows)
+    found = np.array([r.predicted for r in rows])
+    assert found[n:][labels[n:] == 1].mean() > 0.7 and found[labels == 0].mean() < 0.02
+
+
+def test_limit_equals_a_search_through_all_limits():
+    draw = np.random.default_rng(7)
+    for share in (0.5, 0.01):
+        y = (np.arange(200) % 4 == 0).astype(int)
+        x = np.round(draw.normal(2 * y, 1), 1)
+
+        def f1(limit, x=x, y=y, share=share):
+            caught, wrong = share * np.mean(x[y == 1] >= limit), (1 - share) * np.mean(x[y == 0] >= limit)
+            return 2 * caught / (caught + wrong + share)
+
+        assert np.isclose(f1(toxicity.best_limit(x, y, share)), max(map(f1, x)))
+
+
 def test_odd_texts_and_labels():
     texts = pa.array([None, "", " !! ", "x", "word " * 100_000])
     for labels in (np.zeros(0, int), np.zeros(5, int), np.ones(5, int), np.array([0, 1, 0, 1, 0])):

@@ -31,8 +31,8 @@ STEPS = 100
 WARM_STEPS = 30
 #: N-grams of fewer passages count only if they are far more frequent in toxic documents.
 RARE_PASSAGES = 30
-#: With fewer toxic training documents, slope and bias are fitted on all of them.
-FEW_TOXIC = 200
+#: Each part of the training documents is scored by a model of the others, to find where toxic begins.
+PARTS = 3
 SCALE = 32.0
 RATE = 0.1
 DECAY = 5e-6
@@ -150,34 +150,49 @@ class Classifier:
         return out
 
 
-def train(texts: pa.Array, labels: np.ndarray) -> Classifier:
-    """Fit vectors and softmax on four fifths of the labelled texts, slope and bias on the rest.
+def train(texts: pa.Array, labels: np.ndarray, toxic_share: float | None = None) -> Classifier:
+    """Fit vectors and softmax on all texts, and set 0.5 where it decides best.
 
-    A fifth of few toxic texts tells too little, so then each fifth is held out in
-    turn, and vectors and softmax are fitted on all texts.
+    Each part of the texts is scored by a model of the other parts.  These scores
+    give the slope, and the limit with the best F1 (the mean of recall and precision)
+    becomes 0.5.  ``toxic_share`` is the share of toxic texts where the model will be
+    used, by default that of ``labels``.
     """
-    fifth = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels != 1)) % 5
-    few = np.sum(labels == 1) < FEW_TOXIC
+    part = np.where(labels == 1, np.cumsum(labels == 1), np.cumsum(labels != 1)) % PARTS
     x = np.full(len(labels), -np.inf)
-    for i in range(5 if few else 1):
-        held = fifth == i
+    for i in range(PARTS):
+        held = part == i
         model = _fit(texts.filter(pa.array(~held)), labels[~held])
-        x[held] = model.evidence(texts.filter(pa.array(held)))
-    if few:
-        model = _fit(texts, labels)
+        x[held] = model.evidence(texts.filter(pa.array(held))) + model.bias
+    model = _fit(texts, labels)
+    if toxic_share is not None:
+        model.empty = toxic_share
     x, y = x[np.isfinite(x)], labels[np.isfinite(x)]
     if len(set(y.tolist())) < 2 or x.std() == 0:
         return model
-    center, spread = x.mean(), x.std()
-    design = np.stack([(x - center) / spread, np.ones(len(x))], 1)
-    fitted = np.array([1.0, model.bias])
+    limit = best_limit(x, y, y.mean() if toxic_share is None else toxic_share)
+    spread = x.std()
+    design = np.stack([(x - limit) / spread, np.ones(len(x))], 1)
+    fitted = np.array([1.0, 0.0])
     for _ in range(50):  # Newton's method, with a weak pull to a slope of one
         p = 1 / (1 + np.exp(-np.clip(design @ fitted, -50, 50)))
         gradient = design.T @ (p - y) + 0.1 * (fitted - [1.0, 0.0])
         step = np.linalg.solve((design.T * (p * (1 - p) + 1e-6)) @ design + 0.1 * np.eye(2), gradient)
         fitted -= step / max(1.0, np.abs(step).max())
     slope = max(fitted[0] / spread, 1e-6)
-    return Classifier(model.weights, slope, fitted[1] - slope * center, model.empty)
+    return Classifier(model.weights, slope, slope * (model.bias - limit), model.empty)
+
+
+def best_limit(x: np.ndarray, y: np.ndarray, share: float) -> float:
+    """The limit on ``x`` with the best F1 for labels ``y`` if ``share`` of all texts were toxic."""
+    order = np.argsort(-x, kind="stable")
+    x, y = x[order], y[order] == 1
+    caught = np.cumsum(y) / y.sum() * share
+    wrong = np.cumsum(~y) / (~y).sum() * (1 - share)
+    f1 = 2 * caught / (caught + wrong + share)
+    f1[:-1][x[:-1] == x[1:]] = 0
+    best = int(np.argmax(f1))
+    return float((x[best] + x[min(best + 1, len(x) - 1)]) / 2)
 
 
 def _fit(texts: pa.Array, labels: np.ndarray, seed: int = 1) -> Classifier:
@@ -234,7 +249,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """Train on at most ``TRAINING_DOCUMENTS`` rows of ``docs`` that ``labels`` marks 0 or 1.
 
     Toxic and harmless rows are taken separately, so that rare toxic ones are not
-    lost; the scores still follow the share of toxic labels.  Rows are taken by the
+    lost; what counts as toxic still follows their share of all labels.  Rows are taken by the
     hash of their key, so equal inputs give equal models.  A key with several labels
     counts as toxic if one of them says so.
     """
@@ -252,12 +267,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
     found = rows.select("order", "text", "label").toArrow().sort_by([("order", "ascending"), ("text", "ascending")])
     marks = found["label"].to_numpy()
-    model = train(found["text"].combine_chunks(), marks)
-    taken = int(np.sum(marks == 1))
-    if 0 < taken < len(marks):
-        model.bias += float(np.log(n_toxic / n_clean) - np.log(taken / (len(marks) - taken)))
-        model.empty = n_toxic / (n_toxic + n_clean)
-    return model
+    return train(found["text"].combine_chunks(), marks, n_toxic / (n_toxic + n_clean) if len(marks) else None)
 
 
 def scored(docs: DataFrame, model: Classifier, text: str = "text", score: str = "score") -> DataFrame:
