@@ -78,3 +78,9 @@ def test_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = dict(tuple(r) for r in components(spark.createDataFrame(chain, "a long, b long")).collect())
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)}
+
+
+def test_own_columns_of_any_name_are_kept(spark):
+    rows = [(1, "a b c d e f", "x", "y"), (2, "a b c d e f", "x", "y"), (3, "other words", "z", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, Key string, component_id string")
+    assert sorted(map(tuple, jaccard.one_of_each_group(docs).collect())) == [rows[0], rows[2]]

@@ -89,4 +89,6 @@ def test_fit_and_score_frames(spark):
     model = toxicity.fit(docs.drop("toxic"), marks)
     found = toxicity.scored(docs, model).collect()
     assert len(found) == 401 and np.mean([(r.score >= 0.5) == bool(r.toxic) for r in found]) > 0.95
+    left = toxicity.without_toxic(docs, model).collect()
+    assert left and {r.score for r in left} == {"kept"} and {r.doc_id for r in left} == {r.doc_id for r in found if r.score < 0.5}
     assert toxicity.scored(docs.limit(0), toxicity.fit(docs.limit(0).drop("toxic"), marks.limit(0))).count() == 0

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.llm.columns import unused
 from tierline.llm.components import components
 from tierline.llm.hashing import mix, shingles, text_chunks, words
 from tierline.llm.storage import stored
@@ -221,7 +222,8 @@ def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Rows without a key go by a hash of their text; of repeated rows one stays.
     """
-    named = docs.withColumn("_key", F.coalesce(key, F.xxhash64(text), F.lit(0)))
-    groups = similar_groups(named, "_key", text, size, percent)
-    first = groups.where("_key = component_id").select("_key").distinct()
-    return named.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    name = unused(docs, "key")
+    named = docs.withColumn(name, F.coalesce(key, F.xxhash64(text), F.lit(0)))
+    groups = similar_groups(named, name, text, size, percent)
+    first = groups.where(F.col(name) == F.col("component_id")).select(name).distinct()
+    return named.join(first, name, "left_semi").dropDuplicates([name]).select(*docs.columns)

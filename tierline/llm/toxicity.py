@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tierline.llm.columns import unused
 from tierline.llm.hashing import NOT_ALPHANUMERIC, text_chunks, window_hashes, words
 
 GRAM_SIZES = (3, 4, 5, 6)
@@ -289,4 +290,5 @@ def scored(docs: DataFrame, model: Classifier, text: str = "text", score: str =
 
 def without_toxic(docs: DataFrame, model: Classifier, limit: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score below ``limit``, with their columns."""
-    return scored(docs, model, score="_toxicity").where(F.col("_toxicity") < limit).select(*docs.columns)
+    score = unused(docs, "score")
+    return scored(docs, model, score=score).where(F.col(score) < limit).select(*docs.columns)
