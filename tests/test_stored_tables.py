@@ -251,6 +251,12 @@ def test_days_are_dealt_over_files_and_a_busy_one_is_split(spark):
     assert all(r["first"] == r["last"] or r["n"] < 250 for r in found)
 
 
+def test_partitions_of_days_stay_small_enough_to_sort_however_many_rows_there_are(spark):
+    day = F.lit("2025-01-01").cast("date").alias("d")
+    days, rows = spark.range(24_000_000).select(day), spark.range(1).select(F.col("id").alias("k"), day)
+    assert layout.dealt_by_day(rows, days, "d", "k").rdd.getNumPartitions() == 12
+
+
 @pytest.fixture()
 def quarantined(spark, wh):
     # Made-up orders: two copies and one more with a miswritten status, one beyond repair, one without units, one fine.

@@ -43,13 +43,14 @@ def compacted(df: DataFrame, num_files: int, cluster_by: Sequence[str] = ()) ->
     return df.repartition(num_files)
 
 
-def dealt_by_day(df: DataFrame, days: DataFrame, day: str, key: str, file_rows: int = 5_000_000) -> DataFrame:
+def dealt_by_day(df: DataFrame, days: DataFrame, day: str, key: str, file_rows: int = 2_000_000) -> DataFrame:
     """``df`` dealt over partitions of up to ``file_rows`` rows, each holding consecutive days.
 
     ``days`` has the column ``day`` of the same rows, or of a little more.  Counting it
     is all it takes to place the rows, while ranges would be drawn from a sample of
     ``df``, which computes it once more.  A busy day is split by a hash of ``key``.  Few
-    rows make smaller partitions, so that all tasks have a share.
+    rows make smaller partitions, so that all tasks have a share; many rows make more of
+    them, none larger than a task can sort in memory.
     """
     sizes = days.groupBy(day).agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1))
@@ -58,12 +59,12 @@ def dealt_by_day(df: DataFrame, days: DataFrame, day: str, key: str, file_rows:
     if not sizes:
         return df.coalesce(1)
     spark, total = df.sparkSession, sizes[-1]["before"] + sizes[-1]["n"]
-    rows = min(file_rows, max(file_rows // 50, total // spark.sparkContext.defaultParallelism))
+    rows = min(file_rows, max(file_rows // 20, total // spark.sparkContext.defaultParallelism))
     places = [(r[day], r["before"] // rows, (r["before"] + r["n"] - 1) // rows) for r in sizes]
     places = spark.createDataFrame(places, f"{day} {df.schema[day].dataType.simpleString()}, _first int, _last int")
     slot = F.col("_first") + F.pmod(F.xxhash64(key), F.col("_last") - F.col("_first") + 1)
-    placed = df.join(F.broadcast(places), day, "left").repartitionById((total - 1) // rows + 1, slot.cast("int"))
-    return placed.select(*df.columns)
+    placed = df.join(F.broadcast(places), day, "left").select(*df.columns, slot.cast("int").alias("_slot"))
+    return placed.repartitionById((total - 1) // rows + 1, "_slot").select(*df.columns)
 
 
 def z_ordered(df: DataFrame, cols: Sequence[str], num_files: int, bits: int = 10) -> DataFrame:

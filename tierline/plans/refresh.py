@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -110,23 +110,29 @@ def ingest_in_ranges(wh: Warehouse, raw: DataFrame, table: str, key: str, ranges
 
 # ---------------------------------------------------------------- silver
 
+def _sort_keys(table: str) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in CLUSTER_BY[table]]
+
+
 RULE_COUNTS = "dataset string, rule string, action string, checked_rows bigint, violations bigint"
 
 
 def store_cleansed(
-    wh: Warehouse, table: str, derived: DataFrame, rules: Sequence[Rule], dataset: str, placed: DataFrame | None = None
+    wh: Warehouse, table: str, derived: DataFrame, rules: Sequence[Rule], dataset: str, laid_out: bool = False
 ) -> DataFrame:
     """Store the rows of ``derived`` that pass the drop rules as ``table``; the table read back.
 
     The rules are counted over all rows in the pass that writes the table.  If a fail
     rule turns out broken, the table keeps its previous content; otherwise the counts
-    are stored next to it as ``<table>_rule_counts``.  ``placed`` is ``derived`` already
-    dealt over the files to write.
+    are stored next to it as ``<table>_rule_counts``.  ``laid_out`` says that ``derived`` is
+    dealt over the files to write and sorted already.
     """
-    keys = [F.col(c).asc_nulls_first() for c in CLUSTER_BY[table]]
     counter = RuleCounter(rules, dataset)
-    rows = counter.attached(derived.repartitionByRange(*keys) if placed is None else placed)
-    rows = keep_passing(rows, rules).sortWithinPartitions(*keys)
+    if laid_out:
+        rows = keep_passing(counter.attached(derived), rules)
+    else:
+        keys = _sort_keys(table)
+        rows = keep_passing(counter.attached(derived.repartitionByRange(*keys)), rules).sortWithinPartitions(*keys)
     stored = wh.publish(rows, table, laid_out=True, check=lambda: raise_on_counts(counter.counts(), dataset))
     wh.publish(wh.spark.createDataFrame(counter.counts(), RULE_COUNTS), f"{table}_rule_counts")
     return stored
@@ -143,10 +149,13 @@ def store_products(wh: Warehouse, bronze_products: DataFrame) -> DataFrame:
 
 
 def store_orders(wh: Warehouse, bronze_orders: DataFrame, clean_products: DataFrame) -> DataFrame:
-    """Store the priced orders; they are read and joined once, after a scan of their dates."""
-    priced = silver.price_orders(bronze_orders, clean_products)
-    placed = layout.dealt_by_day(priced, bronze_orders, "order_date", "order_id")
-    return store_cleansed(wh, "silver_orders_clean", priced, silver.order_rules(), "orders", placed)
+    """Store the priced orders; they are read and joined once, after a scan of their dates.
+
+    What derives from an order and its product is added last, so it is neither shuffled nor sorted.
+    """
+    paired = layout.dealt_by_day(silver.pair_orders(bronze_orders, clean_products), bronze_orders, "order_date", "order_id")
+    priced = silver.derive_orders(paired.sortWithinPartitions(*_sort_keys("silver_orders_clean")))
+    return store_cleansed(wh, "silver_orders_clean", priced, silver.order_rules(), "orders", laid_out=True)
 
 
 # ---------------------------------------------------------------- quarantined orders
@@ -355,7 +364,8 @@ def upsert_daily_batches(
     if last is not None:
         last_day = last // VERSIONS_PER_DAY
         arrivals = bronze_orders.where(F.col("created_at") >= F.timestamp_micros(F.lit(last_day * DAY_MICROS)))
-    priced = silver.price_orders(_latest_per_order_and_day(arrivals), clean_products, carry=["_day"], how="left")
+    latest = _latest_per_order_and_day(arrivals)
+    priced = silver.derive_orders(silver.pair_orders(latest, clean_products, ["_day"], how="left"), ["_day"])
     values = [c for c in silver.ORDER_COLUMNS if c != "order_id"]
     row = F.struct(*[F.col(c) for c in values])
     survives = F.col("unit_price").isNotNull()  # no price: no cleansed product
