@@ -29,26 +29,40 @@ def order_duplicate_audit(bronze_orders: DataFrame) -> DataFrame:
     return delivery_audit(bronze_orders, "order_id", "created_at", "status")
 
 
-def _present(keys: DataFrame, key: str, flag: str) -> DataFrame:
-    return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+# Orders of one customer or product beyond which they are spread, and over how many parts.
+BUSY_ROWS, BUSY_PARTS = 100_000, 64
+
+
+def with_presence(rows: DataFrame, orders: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` of ``orders`` with column ``flag``: TRUE if ``known`` has their ``key``, else NULL.
+
+    The orders of one large account, or of none, would all meet in one task.  They are
+    spread over parts, and each part gets the key.  There is at most one such key for
+    every ``BUSY_ROWS`` orders, so the list of them is small.
+    """
+    busy = orders.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    busy = F.broadcast(busy.where(F.col("_n") > BUSY_ROWS).select(key, F.lit(BUSY_PARTS).alias("_parts")))
+    parts = F.when(F.col(key).isNull(), BUSY_PARTS).otherwise(F.coalesce("_parts", F.lit(1)))
+    spread = rows.join(busy, key, "left").withColumn("_part", F.pmod(F.xxhash64("order_id"), parts).cast("int"))
+    keys = known.select(key).where(F.col(key).isNotNull()).distinct().join(busy, key, "left")
+    part = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    return spread.drop("_parts").join(keys.select(key, part.alias("_part"), F.lit(True).alias(flag)), [key, "_part"], "left").drop("_part")
 
 
 def orphan_order_references(
     bronze_orders: DataFrame, bronze_customers: DataFrame, bronze_products: DataFrame
 ) -> DataFrame:
     """Order rows whose customer or product is NULL or absent from the raw dimension."""
-    flagged = (
-        bronze_orders.join(_present(bronze_customers, "customer_id", "_c"), "customer_id", "left")
-        .join(_present(bronze_products, "product_id", "_p"), "product_id", "left")
-        .select(
-            "order_id",
-            "created_at",
-            "customer_id",
-            "product_id",
-            "order_date",
-            F.col("_c").isNull().alias("missing_customer"),
-            F.col("_p").isNull().alias("missing_product"),
-        )
+    found = with_presence(bronze_orders, bronze_orders, bronze_customers, "customer_id", "_c")
+    found = with_presence(found, bronze_orders, bronze_products, "product_id", "_p")
+    flagged = found.select(
+        "order_id",
+        "created_at",
+        "customer_id",
+        "product_id",
+        "order_date",
+        F.col("_c").isNull().alias("missing_customer"),
+        F.col("_p").isNull().alias("missing_product"),
     )
     return flagged.where(F.col("missing_customer") | F.col("missing_product"))
 
