@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from tierline.plans import audits
+from tierline.plans import audits, marts
 
 
 @pytest.fixture()
@@ -32,3 +34,18 @@ def test_orders_of_one_large_account_are_looked_up_in_many_tasks(spark, plain_jo
     per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_if("missing_product").alias("p")).collect()
     assert sum(r["n"] for r in per_task) == 190_000 and sum(r["p"] for r in per_task) == 0
     assert max(r["n"] for r in per_task) < 100_000
+
+
+def test_distinct_buyers_of_every_subtotal_without_holding_customers(spark):
+    # Made-up sales: customer 1 buys twice in one category and once in another, 9 has no country, one order has no customer.
+    rows = [(1, "a", 1), (1, "a", 2), (1, "b", 2), (2, "a", 2), (9, None, 1), (None, "a", 1)]
+    sales = [(c, k, dt.date(2025, m, 3), 2, "completed") for c, k, m in rows]
+    orders = spark.createDataFrame(sales, "customer_id long, category string, order_date date, quantity int, status string")
+    orders = orders.withColumn("order_amount", F.lit("1.50").cast("decimal(10,2)"))
+    cube = marts.sales_cube(orders, spark.createDataFrame([(1, "US"), (2, "US"), (3, "UK")], "customer_id long, country string"))
+    found = {(r["level"], r["country"], r["category"], str(r["month"] or "")[:7]): (r["total_orders"], r["unique_customers"]) for r in cube.collect()}
+    assert found[("total", None, None, "")] == (6, 3)
+    assert found[("country", "US", None, "")] == (4, 2) and found[("country", None, None, "")] == (2, 1)
+    assert found[("category", None, "a", "")] == (4, 2) and found[("month", None, None, "2025-02")] == (3, 2)
+    assert found[("country,category,month", "US", "a", "2025-02")] == (2, 2) and found[("category,month", None, "a", "2025-01")] == (2, 1)
+    assert "distinct" not in cube._jdf.queryExecution().optimizedPlan().toString().lower()
