@@ -9,6 +9,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tierline.operators import changes as ops
 from tierline.operators import layout
 from tierline.operators.quality import ExpectationFailed
 from tierline.plans import audits, jobs, marts, refresh
@@ -125,6 +126,15 @@ def test_upsert_stopped_at_any_time_of_day_resumes_without_loss(spark, source, s
     assert_same_bag(table.snapshot().select(*expected.columns).collect(), expected.collect())
 
 
+def test_the_newest_rows_are_found_without_sorting_before_the_shuffle(spark):
+    # Made-up change log: order 1 is corrected, order 2 removed, order 3 written twice.
+    log = [(1, "a", 1, "insert"), (1, "b", 2, "update"), (2, "c", 1, "insert"), (2, "c", 3, "delete"), (3, "d", 1, "insert"), (3, "d", 1, "insert")]
+    rows = spark.createDataFrame(log, "k int, v string, _version long, _change_type string")
+    current = ops.snapshot(rows, ["k"])
+    assert sorted(map(tuple, current.collect())) == [(1, "b"), (3, "d")]
+    assert "Aggregate" not in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rule_report_counts_a_missing_product_id_instead_of_failing(spark, source):
     from tierline.plans import silver
 
