@@ -251,6 +251,17 @@ def test_orders_are_joined_once_and_counted_while_written(spark, wh, source):
     assert_same_bag(counts.collect(), separate.select(*counts.columns).collect())
 
 
+@pytest.mark.parametrize("sent", [0, 2_000_000])
+def test_orders_are_dealt_before_they_meet_a_catalog_that_tasks_can_hold(spark, wh, source, monkeypatch, sent):
+    dealt, deal = [], layout.dealt_by_day
+    monkeypatch.setattr(refresh, "SENT_PRODUCTS", sent)
+    monkeypatch.setattr(layout, "dealt_by_day", lambda df, *rest: dealt.append(df.columns) or deal(df, *rest))
+    bronze, products = load(spark, source, "bronze_orders"), jobs._silver_products(spark, source)
+    stored = refresh.store_orders(wh, bronze, products)
+    assert [("product_name" in columns) for columns in dealt] == [not sent]
+    assert_same_bag(stored.collect(), jobs._silver_orders(spark, source, products).collect())
+
+
 def test_days_are_dealt_over_files_and_a_busy_one_is_split(spark):
     # Two quiet days around one that has most rows, and orders without a date.
     day = F.when(F.col("id") < 50, "2025-01-01").when(F.col("id") < 950, "2025-01-02").when(F.col("id") < 990, "2025-01-03")

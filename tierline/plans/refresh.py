@@ -147,12 +147,24 @@ def store_products(wh: Warehouse, bronze_products: DataFrame) -> DataFrame:
     return store_cleansed(wh, "silver_products_clean", derived, silver.product_rules(), "products")
 
 
+# A catalog of up to so many products is sent to every task that prices orders.
+SENT_PRODUCTS = 2_000_000
+
+
 def store_orders(wh: Warehouse, bronze_orders: DataFrame, clean_products: DataFrame) -> DataFrame:
-    """Store the priced orders; they are read and joined once, after a scan of their dates.
+    """Store the priced orders; they are read once, after a scan of their dates.
 
-    What derives from an order and its product is added last, so it is neither shuffled nor sorted.
+    Orders are dealt over the files to write before they meet their product, so neither
+    names and prices nor what derives from them is shuffled.  A catalog too large to be
+    sent to every task is joined first, because that join deals the orders by product.
     """
-    paired = layout.dealt_by_day(silver.pair_orders(bronze_orders, clean_products), bronze_orders, "order_date", "order_id")
+    def dealt(rows: DataFrame) -> DataFrame:
+        return layout.dealt_by_day(rows, bronze_orders, "order_date", "order_id")
+
+    if clean_products.count() <= SENT_PRODUCTS:
+        paired = silver.pair_orders(dealt(bronze_orders), F.broadcast(clean_products))
+    else:
+        paired = dealt(silver.pair_orders(bronze_orders, clean_products))
     priced = silver.derive_orders(paired.sortWithinPartitions(*_sort_keys("silver_orders_clean")))
     return store_cleansed(wh, "silver_orders_clean", priced, silver.order_rules(), "orders", laid_out=True)
 
