@@ -262,6 +262,15 @@ def test_orders_are_dealt_before_they_meet_a_catalog_that_tasks_can_hold(spark,
     assert_same_bag(stored.collect(), jobs._silver_orders(spark, source, products).collect())
 
 
+def test_zorder_writes_no_more_rows_a_file_than_a_task_can_sort(spark, wh, source, monkeypatch):
+    stored = wh.publish(jobs._silver_orders(spark, source), "silver_orders_clean")
+    rows = stored.count()
+    monkeypatch.setattr(layout, "SORTED_ROWS", rows // 8)
+    refresh.zorder(wh, "silver_orders_clean", ["customer_id", "product_id"])
+    files = layout.file_ranges(spark, wh.location("silver_orders_clean"), ["product_id"]).collect()
+    assert sum(f["rows"] for f in files) == rows and max(f["rows"] for f in files) < rows / 4
+
+
 def test_days_are_dealt_over_files_and_a_busy_one_is_split(spark):
     # Two quiet days around one that has most rows, and orders without a date.
     day = F.when(F.col("id") < 50, "2025-01-01").when(F.col("id") < 950, "2025-01-02").when(F.col("id") < 990, "2025-01-03")

@@ -12,6 +12,8 @@ from tierline.functions import data_file_predicate
 from tierline.operators.files import list_objects
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# So many rows of a table a task sorts in memory; more may have to be spilled to disk.
+SORTED_ROWS = 2_000_000
 
 
 def stored_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
@@ -43,7 +45,7 @@ def compacted(df: DataFrame, num_files: int, cluster_by: Sequence[str] = ()) ->
     return df.repartition(num_files)
 
 
-def dealt_by_day(df: DataFrame, days: DataFrame, day: str, key: str, file_rows: int = 2_000_000) -> DataFrame:
+def dealt_by_day(df: DataFrame, days: DataFrame, day: str, key: str, file_rows: int = SORTED_ROWS) -> DataFrame:
     """``df`` dealt over partitions of up to ``file_rows`` rows, each holding consecutive days.
 
     ``days`` has the column ``day`` of the same rows, or of a little more.  Counting it

@@ -9,6 +9,7 @@ a plan that reads it.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -270,11 +271,16 @@ def compact(wh: Warehouse, table: str, target_bytes: int = layout.TARGET_FILE_BY
 def zorder(
     wh: Warehouse, table: str, cols: Sequence[str], target_bytes: int = layout.TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite ``table`` clustered on ``cols`` together (Z-order), as one new version."""
+    """Rewrite ``table`` clustered on ``cols`` together (Z-order), as one new version.
+
+    Files have about ``target_bytes``, or less where so many bytes hold more rows than
+    one task can sort in memory.
+    """
     spark = wh.spark
     _, total = layout.stored_bytes(spark, wh.location(table))
     current = spark.table(wh.name(table))
-    laid_out = layout.z_ordered(current, cols, layout.file_count_for(total, target_bytes))
+    num_files = max(layout.file_count_for(total, target_bytes), math.ceil(current.count() / layout.SORTED_ROWS))
+    laid_out = layout.z_ordered(current, cols, num_files)
     publish_table(spark, laid_out, wh.name(table), wh.root, properties={ZORDER_BY: ",".join(cols)})
     return spark.table(wh.name(table))
 
