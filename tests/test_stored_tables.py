@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tierline.operators import changes as ops
 from tierline.operators import layout
 from tierline.operators.quality import ExpectationFailed
-from tierline.plans import audits, jobs, marts, refresh
+from tierline.plans import audits, gold, jobs, marts, refresh
 from tierline.plans.inputs import load, raw_table
 from tierline.session import work_path
 from tierline.sources import schemas
@@ -271,6 +271,17 @@ def test_zorder_writes_no_more_rows_a_file_than_a_task_can_sort(spark, wh, sourc
     assert sum(f["rows"] for f in files) == rows and max(f["rows"] for f in files) < rows / 4
 
 
+def test_daily_sales_count_buyers_and_products_without_multiplying_orders(spark):
+    # Made-up sales, two of them without a date.
+    rows = [("2025-01-01", 1, 1, 2, "3.00"), ("2025-01-01", 1, 2, 1, "5.00"), (None, 1, 1, 1, "1.00"), (None, None, 1, 1, None)]
+    sales = spark.createDataFrame(rows, "d string, customer_id long, product_id long, quantity int, a string")
+    sales = sales.select("*", F.col("d").cast("date").alias("order_date"), F.col("a").cast("decimal(10,2)").alias("order_amount"))
+    daily = gold.daily_aggregates(sales)
+    assert "Expand" not in daily._jdf.queryExecution().toString()
+    found = {str(r["order_date"]): tuple(map(float, r[1:])) for r in daily.collect()}
+    assert found == {"2025-01-01": (2, 8, 4, 3, 1, 2), "None": (2, 1, 1, 2, 1, 1)}
+
+
 def test_days_are_dealt_over_files_and_a_busy_one_is_split(spark):
     # Two quiet days around one that has most rows, and orders without a date.
     day = F.when(F.col("id") < 50, "2025-01-01").when(F.col("id") < 950, "2025-01-02").when(F.col("id") < 990, "2025-01-03")
