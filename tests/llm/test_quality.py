@@ -1,9 +1,12 @@
 """Held-out text of the trusted kind is kept, noise is not; perplexities equal those of a plain model."""
 
 import math
+import os
 import random
 from collections import Counter
+from contextlib import contextmanager
 from itertools import pairwise
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +87,47 @@ def test_perplexities_equal_a_plain_model(spark, texts, monkeypatch, sent):
         assert r.perplexity == (expected[r.i] if expected[r.i] is None else pytest.approx(expected[r.i], rel=1e-6))
 
 
-def test_pairs_stay_within_texts():
+def test_row_places_add_nothing(spark, texts):
+    """A text whose terms are all sent to the tasks has nothing to join, wherever its row stands."""
+    known = texts[1:4]
+    model = quality.train(spark.createDataFrame([(t,) for t in known], "text string"))
+    asked = spark.createDataFrame(list(enumerate(known)), "i int, text string").coalesce(1)
+    rows = {r.i: r.perplexity for r in quality.perplexities(asked, model).collect()}
+    assert [rows[i] for i in range(3)] == pytest.approx(plain_perplexities(known, known), rel=1e-6)
+
+
+def test_disk_holds_one_part_of_the_lookups(spark, texts, monkeypatch):
+    """Documents are looked up in parts of about as many rows, and the counts of pairs are gone once their values are stored."""
+    parts, removed, stored, scratch = [], [], quality.stored, quality.scratch
+
+    def seen(df, name):
+        out = stored(df, name)
+        if name == "perplexities":
+            parts.append(out.count())
+        return out
+
+    @contextmanager
+    def followed(df, name):
+        with scratch(df, name) as out:
+            removed.extend(urlparse(f).path for f in out.inputFiles())
+            assert removed and all(map(os.path.exists, removed))
+            yield out
+
+    monkeypatch.setattr(quality, "stored", seen)
+    monkeypatch.setattr(quality, "scratch", followed)
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 400, 4)], "doc_id long, quality int")
+    assert quality.judged(docs, labels).count() == sum(parts) == 400
+    assert max(parts) < 400 / 4
+    assert not any(map(os.path.exists, removed))
+
+
+def test_pairs_stay_within_texts(spark):
     _, data, offsets = next(text_chunks(pa.array(["a b", "", "a"])))
     marked, pairs, first = quality.chains(data, offsets)
     a, b = words(data, offsets).hashes[:2].tolist()
     assert marked.tolist() == [1, a, b, 2, 1, a, 2] and first.tolist() == [0, 4, 4, 7]
     assert (pairs == 0).tolist() == [False, False, False, True, False, False, True] and pairs[0] == pairs[4]
+    columns = spark.createDataFrame([(int(x), int(y)) for x, y in pairwise(marked.view(np.int64))], "a long, b long")
+    hashes = [r[0] for r in columns.select(quality.pair_hash("a", "b")).collect()]
+    assert [hashes[i] for i in (0, 1, 2, 4, 5)] == pairs.view(np.int64)[[0, 1, 2, 4, 5]].tolist()
